@@ -65,25 +65,13 @@ def e_type(dt: T.DataType) -> str:
     return "long"
 
 
-def rank_rows(
-    df: DataFrame,
-    order: list[SortKey],
-    out: str = "rank",
-    method: str = "rank",
-    max_single: int = 200_000,
-    target_per_range: int = 100_000,
-    seed: int = 7,
-) -> DataFrame:
-    """Add ``out``: ``rank`` (1 + rows strictly ahead, ties share) or
-    ``dense_rank`` (1 + distinct keys strictly ahead) over ``order``.
-
-    For distinct positions (row numbers) end ``order`` with a unique column.
-    """
+def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_single: int,
+                 target_per_range: int, seed: int) -> DataFrame:
+    """Distinct encoded keys of ``enc`` with their rank in ``out``."""
     if method not in ("rank", "dense_rank"):
         raise ValueError(f"unknown rank method {method!r}")
-    prefix = "_rk_"
-    enc, names = _encode(df, order, prefix)
-    keys = enc.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{prefix}cnt"))
+    p = "_rk_"
+    keys = enc.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{p}cnt"))
     n_keys = keys.count()
     if n_keys <= max_single:
         bucket = F.lit(0)
@@ -101,28 +89,62 @@ def rank_rows(
             for b in bounds
         ]
         bucket = sum(terms[1:], terms[0]) if terms else F.lit(0)
-    keys = keys.withColumn(f"{prefix}b", bucket)
-    w = Window.partitionBy(f"{prefix}b").orderBy(*names)
-    cnt = F.col(f"{prefix}cnt")
+    keys = keys.withColumn(f"{p}b", bucket)
+    w = Window.partitionBy(f"{p}b").orderBy(*names)
+    cnt = F.col(f"{p}cnt")
     keys = keys.withColumns({
-        f"{prefix}before": F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt,
-        f"{prefix}pos": F.row_number().over(w),
+        f"{p}before": F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt,
+        f"{p}pos": F.row_number().over(w),
     })
-    totals = keys.groupBy(f"{prefix}b").agg(
-        F.sum(cnt).alias(f"{prefix}bn"), F.count(F.lit(1)).alias(f"{prefix}bk"))
-    wt = Window.orderBy(f"{prefix}b")
+    totals = keys.groupBy(f"{p}b").agg(
+        F.sum(cnt).alias(f"{p}bn"), F.count(F.lit(1)).alias(f"{p}bk"))
+    wt = Window.orderBy(f"{p}b")
     offsets = totals.select(
-        f"{prefix}b",
-        (F.sum(f"{prefix}bn").over(wt) - F.col(f"{prefix}bn")).alias(f"{prefix}roff"),
-        (F.sum(f"{prefix}bk").over(wt) - F.col(f"{prefix}bk")).alias(f"{prefix}koff"),
+        f"{p}b",
+        (F.sum(f"{p}bn").over(wt) - F.col(f"{p}bn")).alias(f"{p}roff"),
+        (F.sum(f"{p}bk").over(wt) - F.col(f"{p}bk")).alias(f"{p}koff"),
     )
-    ranked = keys.join(F.broadcast(offsets), f"{prefix}b")
+    ranked = keys.join(F.broadcast(offsets), f"{p}b")
     if method == "rank":
-        value = F.col(f"{prefix}roff") + F.col(f"{prefix}before") + 1
+        value = F.col(f"{p}roff") + F.col(f"{p}before") + 1
     else:
-        value = F.col(f"{prefix}koff") + F.col(f"{prefix}pos")
-    ranked = ranked.select(*names, value.cast("int").alias(out))
-    return enc.join(ranked, names).drop(*names)
+        value = F.col(f"{p}koff") + F.col(f"{p}pos")
+    return ranked.select(*names, value.cast("int").alias(out))
+
+
+def rank_many(
+    df: DataFrame,
+    specs: list[tuple[list[SortKey], str, str]],
+    max_single: int = 200_000,
+    target_per_range: int = 100_000,
+    seed: int = 7,
+) -> DataFrame:
+    """Add one rank column per (order, output column, method) in ``specs``.
+
+    ``method`` is ``rank`` (1 + rows strictly ahead, ties share) or
+    ``dense_rank`` (1 + distinct keys strictly ahead).  All key tables derive
+    from the same input, so independent rankings do not nest.  For distinct
+    positions (row numbers) end the order with a unique column.
+    """
+    encoded = df
+    groups: list[tuple[list[str], str, str]] = []
+    for i, (order, out, method) in enumerate(specs):
+        encoded, names = _encode(encoded, order, f"_rk{i}_")
+        groups.append((names, out, method))
+    result = encoded
+    for names, out, method in groups:
+        ranked = _ranked_keys(encoded.select(*names), names, out, method, max_single,
+                              target_per_range, seed)
+        result = result.join(ranked, names)
+    for names, _, _ in groups:
+        result = result.drop(*names)
+    return result
+
+
+def rank_rows(df: DataFrame, order: list[SortKey], out: str = "rank", method: str = "rank",
+              **kwargs) -> DataFrame:
+    """Add ``out``, the rank of each row over ``order`` (see ``rank_many``)."""
+    return rank_many(df, [(order, out, method)], **kwargs)
 
 
 def number_rows(df: DataFrame, order: list[SortKey], out: str, start: int = 1,
