@@ -24,9 +24,15 @@ candidates.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from levelscope.session import checkpointed, spread
+
+_log = logging.getLogger(__name__)
+
 
 def _bin(c: Column, edges: list[float]) -> Column:
     """Number of bin edges at or below the value: its 0-based bin."""
@@ -76,6 +82,7 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
                       *[F.col(f).cast("double").alias(t) for f, t in zip(features, tcols)])
     w = Window.partitionBy(*tcols).orderBy("_tid")
     tr = tr.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
+    tr = spread(tr)
 
     # 2. quantile grid on the features with the most distinct values
     distinct = train.agg(*[F.approx_count_distinct(f).alias(f) for f in features]).first()
@@ -91,8 +98,8 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
         edges = [[] for _ in dims]
     ncell = [len(e) for e in edges]
     tr = tr.withColumns({f"_c{j}": _bin(F.col(tcols[i]), edges[j]) for j, i in enumerate(dims)})
-    te = test.select(F.col(key).alias("_qid"),
-                     *[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols)])
+    te = spread(test.select(F.col(key).alias("_qid"),
+                            *[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols)]))
     te = te.withColumns({f"_qc{j}": _bin(F.col(qcols[i]), edges[j])
                          for j, i in enumerate(dims)})
     d2 = sum((((F.col(q) - F.col(t)) * F.lit(w)) ** 2
@@ -116,17 +123,20 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
         near = _nearest(candidates(pending, lo, hi), k)
         if first_nearest is None:
             first_nearest = near
-        stats = near.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.max("_d2").alias("_bound"))
+        # bounds are checkpointed: the pending check and the final search
+        # both read them, and recomputing a round repeats its join
+        stats = checkpointed(near.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"),
+                                                      F.max("_d2").alias("_bound")))
         need = min(k, n_train)
         done = stats.filter(F.col("_n") >= need) if not covers_all else stats
         bounds.append(done.select("_qid", "_bound"))
         if covers_all:
             break
         pending = pending.join(done.select("_qid"), "_qid", "left_anti")
-        if pending.limit(1).count() == 0:
+        if stats.filter(F.col("_n") < need).limit(1).count() == 0:
             break
         radius *= 2
+        _log.info("k-NN bound search widens to radius %d", radius)
 
     bound = bounds[0]
     for b in bounds[1:]:

@@ -23,7 +23,7 @@ from levelscope.operators.evaluation import accuracy, classification_report, con
 from levelscope.operators.knn import knn_classify
 from levelscope.operators.ranking import asc, rank_rows
 from levelscope.plans.features import BUILD_MODEL_TABLE_SQL, build_model_table
-from levelscope.session import checkpoint_root
+from levelscope.session import checkpointed, spread
 
 FEATURES = ["deaths", "avg_hits", "bossIndex", "prankIndex", "enemy_rank", "trap_rank",
             "power_rank"]
@@ -35,12 +35,6 @@ NEIGHBOURS = 8
 EXCLUDED_CLASSES = ["Harder", "Expert"]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # -------------------------------------------------------------- feature rows
 
 
@@ -261,7 +255,7 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support),
 
 
 def _fit_predict(rows: DataFrame, estimator) -> DataFrame:
-    train = rows.filter(F.col("split") == "train")
+    train = spread(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
     indexer = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="error")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
@@ -287,12 +281,15 @@ def decision_tree_difficulty(spark: SparkSession, base_dir: str, seed: int = 42)
 
 
 def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
-                             trees: int = 300, max_depth: int = 12) -> DataFrame:
+                             trees: int = 300, max_depth: int = 10) -> DataFrame:
     """Difficulty predicted by a 300-tree random forest, bootstrap samples and
-    square-root feature subsets per split."""
+    square-root feature subsets per split.  MLlib combines the trees by
+    averaging their class probabilities, which is the majority vote where
+    leaves are pure."""
     forest = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt",
                                     bootstrap=True, subsamplingRate=1.0, impurity="gini",
-                                    maxDepth=max_depth, maxBins=64, seed=seed)
+                                    maxDepth=max_depth, maxBins=64, seed=seed,
+                                    maxMemoryInMB=1024, cacheNodeIds=True)
     return _fit_predict(tree_rows(spark, base_dir), forest)
 
 

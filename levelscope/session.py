@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -18,13 +18,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session leaves it unset (a local session) is a fresh local
     folder created and recorded in the session, so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="levelscope-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -32,3 +34,17 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder, cutting
+    its lineage so later actions do not recompute it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism, so that CPU
+    heavy work on a small row set (model fitting, neighbour search) is not
+    left to the few partitions a small shuffle is coalesced into."""
+    return df.repartition(max(8, df.sparkSession.sparkContext.defaultParallelism))
