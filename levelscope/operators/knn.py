@@ -18,8 +18,9 @@ training row grows with the product of both sides.  Instead:
 5. The prediction is the class held by most of the ``k``; a tie in votes goes
    to the alphabetically first class.
 
-The approximate mode stops after step 3 and votes among the bound's
-candidates.
+The approximate mode shrinks the ball of step 4 by ``approx_reach`` (never
+below the first round's box), visiting fewer cells at the price of missing
+neighbours near the ball's rim.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def _vote(nearest: DataFrame) -> DataFrame:
 def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: str = "id",
                  label: str = "difficulty", k: int = 8, grid_dims: int = 3,
                  per_cell: int = 16, exact: bool = True, start_radius: int = 1,
-                 max_bins: int = 256, weights: list[float] | None = None) -> DataFrame:
+                 max_bins: int = 256, weights: list[float] | None = None,
+                 approx_reach: float = 0.75) -> DataFrame:
     """Predict ``label`` of every ``test`` row from its ``k`` nearest
     ``train`` rows by Euclidean distance over ``features``.
 
@@ -115,14 +117,11 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
     pending = te
     radius = max(1, start_radius)
     bounds: list[DataFrame] = []
-    first_nearest = None
     while True:
         covers_all = all(radius >= n for n in ncell)
         lo = [F.greatest(F.lit(0), F.col(f"_qc{j}") - radius) for j in range(len(dims))]
         hi = [F.least(F.lit(ncell[j]), F.col(f"_qc{j}") + radius) for j in range(len(dims))]
         near = _nearest(candidates(pending, lo, hi), k)
-        if first_nearest is None:
-            first_nearest = near
         # bounds are checkpointed: the pending check and the final search
         # both read them, and recomputing a round repeats its join
         stats = checkpointed(near.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"),
@@ -142,26 +141,20 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
     for b in bounds[1:]:
         bound = bound.unionByName(b)
 
-    if exact:
-        # 4. every cell the bound ball reaches, then the k nearest
-        q = te.join(bound, "_qid")
-        reach = F.sqrt(F.col("_bound")) * (1 + 1e-9) + F.lit(1e-12)
-        lo = [_bin(F.col(qcols[i]) - reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
-        hi = [_bin(F.col(qcols[i]) + reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
-        cands = candidates(q, lo, hi).filter(F.col("_d2") <= F.col("_bound") * (1 + 1e-9))
-        nearest = _nearest(cands, k)
-    else:
-        # approximate: the first round's candidates, widened only where too few
-        resolved_first = bounds[0].select("_qid")
-        nearest = first_nearest.join(resolved_first, "_qid", "left_semi") \
-            .select("_qid", "_tid", "_tlab", "_d2")
-        if len(bounds) > 1:
-            rest = te.join(resolved_first, "_qid", "left_anti").join(bound, "_qid")
-            reach = F.sqrt(F.col("_bound")) * (1 + 1e-9) + F.lit(1e-12)
-            lo = [_bin(F.col(qcols[i]) - reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
-            hi = [_bin(F.col(qcols[i]) + reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
-            extra = _nearest(candidates(rest, lo, hi), k).select("_qid", "_tid", "_tlab", "_d2")
-            nearest = nearest.unionByName(extra)
+    # 4. every cell the bound ball reaches (approximate: a shrunk ball, never
+    #    smaller than the first round's box), then the k nearest
+    factor = 1.0 if exact else approx_reach
+    q = te.join(bound, "_qid")
+    reach = F.sqrt(F.col("_bound")) * (factor * (1 + 1e-9)) + F.lit(1e-12)
+    lo = [_bin(F.col(qcols[i]) - reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
+    hi = [_bin(F.col(qcols[i]) + reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
+    if not exact:
+        lo = [F.least(l, F.greatest(F.lit(0), F.col(f"_qc{j}") - start_radius))
+              for j, l in enumerate(lo)]
+        hi = [F.greatest(h, F.least(F.lit(ncell[j]), F.col(f"_qc{j}") + start_radius))
+              for j, h in enumerate(hi)]
+    cands = candidates(q, lo, hi).filter(F.col("_d2") <= F.col("_bound") * (1 + 1e-9))
+    nearest = _nearest(cands, k)
 
     pred = _vote(nearest)
     return (test.select(F.col(key).alias("_qid"), F.col(key), F.col(label))
