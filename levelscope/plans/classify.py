@@ -257,7 +257,8 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support),
 def _fit_predict(rows: DataFrame, estimator) -> DataFrame:
     train = spread(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
-    indexer = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="error")
+    # a class seen only among test rows gets a spare index instead of failing
+    indexer = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     estimator = estimator.setFeaturesCol("_features").setLabelCol("_label") \
         .setPredictionCol("_pred").setRawPredictionCol("_raw").setProbabilityCol("_prob")

@@ -260,8 +260,8 @@ def level_rows(sheet: DataFrame) -> DataFrame:
                                                           F.regexp_extract(part, r"^Green Star (.*)$", 1)))
              .when(part.rlike(r"^Star "), F.regexp_extract(part, r"^Star (.*)$", 1))
              .otherwise(part))
-    completion = F.try_to_timestamp(F.col("completion"), F.lit("yyyy-MM-dd HH:mm:ss")) \
-        .cast("timestamp_ntz")
+    # straight to a wall-clock timestamp: no session time zone is involved
+    completion = F.col("completion").try_cast("timestamp_ntz")
     return s.select(
         "id", galaxy.alias("galaxy_name"), label.alias("star_label"),
         F.col("pk").alias("prankster"), "deaths", "star_bits", "coins", "hits", "hits2",

@@ -62,3 +62,30 @@ def test_matches_sql_small(spark, small, query, sql):
 @pytest.mark.parametrize("query,sql", CHEAP)
 def test_matches_sql_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), duck(odd), sql)
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark, sf):
+    """Approximate box-plot quartiles are group values whose 1-based sorted
+    position is within 0.01 * n of ceil(p * n)."""
+    import math
+
+    from levelscope.plans.distributions import approx_coins_box_stats, coins_box_stats
+
+    exact = {(r["difficulty"], r["has_item"]): r for r in coins_box_stats(spark, sf).collect()}
+    con = duck(sf)
+    values = {}
+    from levelscope.plans.distributions import COINS_BOX_STATS_SQL
+    sql = COINS_BOX_STATS_SQL.split("q AS (")[0].rstrip().rstrip(",")
+    for d, h, c in con.execute(sql + " SELECT difficulty, has_item, coins FROM l").fetchall():
+        values.setdefault((d, h), []).append(c)
+    for r in approx_coins_box_stats(spark, sf).collect():
+        key = (r["difficulty"], r["has_item"])
+        vals = sorted(values[key])
+        n = len(vals)
+        assert r["n"] == n == exact[key]["n"]
+        assert r["q1"] <= r["median"] <= r["q3"]
+        for p, q in [(0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])]:
+            target = math.ceil(p * n)
+            slack = max(1, int(0.01 * n))
+            window = vals[max(0, target - 1 - slack): target + slack]
+            assert q in window
