@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levelscope.session import spread_if_narrow
+
 # The 20 model columns in file order, with their warehouse type and, for
 # text, the length limit in UTF-8 bytes.
 MODEL_FIELDS: list[tuple[str, str, int | None]] = [
@@ -60,18 +62,25 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1) with ``_fields``, the unquoted field array."""
-    data = lines.filter(F.col("line_no") > 1)
-    return data.withColumn("_fields", F.transform(raw_fields(F.col("line")), unquote))
+    """Data lines (line_no > 1) with ``_raw``, the line's fields as written.
+
+    Parsing is CPU work per line; a narrow input (few, large splits) is
+    spread over the cluster first.
+    """
+    data = spread_if_narrow(lines.filter(F.col("line_no") > 1))
+    return data.withColumn("_raw", raw_fields(F.col("line")))
+
+
+def field(i: int) -> Column:
+    """The i-th (0-based) field of ``_raw``, unquoted; NULL when missing."""
+    return unquote(F.try_element_at("_raw", F.lit(i + 1)))
 
 
 def text_rows(parsed: DataFrame) -> DataFrame:
     """file_name, line_no and the 20 fields as text named by the header;
     missing trailing fields are NULL, extra fields ignored."""
-    return parsed.select(
-        "file_name", "line_no",
-        *[F.try_element_at("_fields", F.lit(i + 1)).alias(n)
-          for i, n in enumerate(MODEL_FIELD_NAMES)])
+    return parsed.select("file_name", "line_no",
+                         *[field(i).alias(n) for i, n in enumerate(MODEL_FIELD_NAMES)])
 
 
 def _decimal_value(v: Column) -> Column:
@@ -108,9 +117,8 @@ def _staged(parsed: DataFrame) -> DataFrame:
     """Raw fields (``_v<i>``), typed values and failure reasons (``_r<i>``)
     in two projections, so that each field is examined once."""
     keys = ["file_name", "arrived_at", "line_no"]
-    raw = parsed.select(*keys, F.size("_fields").alias("_n"),
-                        *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_v{i}")
-                          for i in range(len(MODEL_FIELDS))])
+    raw = parsed.select(*keys, F.size("_raw").alias("_n"),
+                        *[field(i).alias(f"_v{i}") for i in range(len(MODEL_FIELDS))])
     checked = []
     for i, (name, kind, limit) in enumerate(MODEL_FIELDS):
         value, reason = field_checks(F.col(f"_v{i}"), kind, limit)
