@@ -297,3 +297,46 @@ def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
 def tree_report(pred: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Confusion matrix and per-class report of a model's test predictions."""
     return confusion_matrix(pred), classification_report(pred)
+
+
+# ------------------------------------------------- reports of the other models
+
+
+def decision_tree_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion matrix of the decision tree's test predictions, zero cells included."""
+    return confusion_matrix(checkpointed(decision_tree_difficulty(spark, base_dir)))
+
+
+def decision_tree_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the decision tree."""
+    return classification_report(checkpointed(decision_tree_difficulty(spark, base_dir)))
+
+
+def random_forest_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion matrix of the random forest's test predictions, zero cells included."""
+    return confusion_matrix(checkpointed(random_forest_difficulty(spark, base_dir)))
+
+
+def random_forest_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the random forest."""
+    return classification_report(checkpointed(random_forest_difficulty(spark, base_dir)))
+
+
+def class_subset_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion matrix of k-NN without the Harder and Expert classes."""
+    return confusion_matrix(checkpointed(class_subset_experiment(spark, base_dir)))
+
+
+def class_subset_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class report of k-NN without the Harder and Expert classes."""
+    return classification_report(checkpointed(class_subset_experiment(spark, base_dir)))
+
+
+def _reports_sql(pred_sql: str) -> tuple[str, str]:
+    cm = KNN_CONFUSION_MATRIX_SQL.replace(KNN_DIFFICULTY_SQL, pred_sql)
+    rep = KNN_CLASSIFICATION_REPORT_SQL.replace(KNN_DIFFICULTY_SQL, pred_sql)
+    return cm, rep
+
+
+CLASS_SUBSET_CONFUSION_MATRIX_SQL, CLASS_SUBSET_CLASSIFICATION_REPORT_SQL = _reports_sql(
+    CLASS_SUBSET_EXPERIMENT_SQL)
