@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class SortKey:
-    """One component of an ordering: a numeric or boolean expression."""
+    """One component of an ordering: a numeric, boolean or (ascending) text
+    expression."""
 
     expr: Column
     descending: bool = False
@@ -45,6 +46,15 @@ def _encode(df: DataFrame, order: list[SortKey], prefix: str) -> tuple[DataFrame
     names: list[str] = []
     for i, (k, field) in enumerate(zip(order, probe.fields)):
         e = k.expr
+        if isinstance(field.dataType, T.StringType):
+            # text orders by its bytes; only ascending text can be encoded
+            if k.descending:
+                raise ValueError("descending text sort keys are not supported")
+            flag = e.isNull() if k.nulls_last else e.isNotNull()
+            cols[f"{prefix}n{i}"] = flag.cast("int")
+            cols[f"{prefix}v{i}"] = F.coalesce(e, F.lit(""))
+            names += [f"{prefix}n{i}", f"{prefix}v{i}"]
+            continue
         if isinstance(field.dataType, T.BooleanType):
             e = e.cast("int")
         if isinstance(field.dataType, (T.FloatType, T.DoubleType, T.DecimalType)):

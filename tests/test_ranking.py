@@ -68,3 +68,13 @@ def test_result_does_not_depend_on_partitioning(rows):
     a = {r["id"]: r["rank"] for r in rank_rows(rows.repartition(1), [desc("a")]).collect()}
     b = {r["id"]: r["rank"] for r in rank_rows(rows.repartition(13), [desc("a")]).collect()}
     assert a == b
+
+
+def test_text_keys_rank_ascending(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b"), (5, "B")],
+                               "id long, s string")
+    got = {r["id"]: r["rank"] for r in rank_rows(df, [asc("s")], max_single=1,
+                                                 target_per_range=1).collect()}
+    assert got == {3: 1, 5: 2, 2: 3, 1: 4, 4: 4}
+    with pytest.raises(ValueError):
+        rank_rows(df, [desc("s")])
