@@ -115,7 +115,7 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
 
     # 3. upper bounds of the k-th distance, widening the search where needed
     pending = te
-    radius = max(1, start_radius)
+    radius = max(0, start_radius)
     bounds: list[DataFrame] = []
     while True:
         covers_all = all(radius >= n for n in ncell)
@@ -134,7 +134,7 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
         pending = pending.join(done.select("_qid"), "_qid", "left_anti")
         if stats.filter(F.col("_n") < need).limit(1).count() == 0:
             break
-        radius *= 2
+        radius = max(1, radius * 2)
         _log.info("k-NN bound search widens to radius %d", radius)
 
     bound = bounds[0]
