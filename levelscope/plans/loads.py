@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelscope.session import fresh_work_dir
+from levelscope.session import checkpointed, fresh_work_dir
 from levelscope.sources.catalog import read_table, table_path
 from levelscope.streaming.arrival import loaded_table, start_arrival_load
 from levelscope.sources.landed import (
@@ -43,9 +43,14 @@ def model_load_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loadable_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows of every run folder with no failing value or short line."""
-    typed = typed_rows(parsed_lines(first_deliveries(lines))).withColumn(
-        "_run", run_folder(F.col("file_name")))
+    """Typed rows of every run folder with no failing value or short line.
+
+    The typed lines are staged once (checkpointed to the shared folder):
+    both the failed-run check and the rows to append read the stage, so no
+    line is parsed twice.
+    """
+    typed = checkpointed(typed_rows(parsed_lines(first_deliveries(lines))).withColumn(
+        "_run", run_folder(F.col("file_name"))))
     failed = typed.filter(F.col("_blocking")).select("_run").distinct()
     return typed.join(failed, "_run", "left_anti").select(*MODEL_FIELD_NAMES)
 

@@ -56,6 +56,7 @@ def load_batch(batch: DataFrame, batch_id: int, target_dir: str, ledger_dir: str
     """Process one micro-batch of landed lines (see module docstring)."""
     spark = batch.sparkSession
     batch = batch.persist()
+    staged: list[DataFrame] = []
     try:
         seen = _read_ledger(spark, ledger_dir, batch_id).select("file_name").distinct()
         deliveries = batch.select("file_name", "arrived_at").distinct()
@@ -63,7 +64,9 @@ def load_batch(batch: DataFrame, batch_id: int, target_dir: str, ledger_dir: str
         first = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
         lines = batch.join(first, ["file_name", "arrived_at"], "left_semi")
         parsed = parsed_lines(lines)
-        typed = typed_rows(parsed)
+        # the failed-file check and the appended rows read one typed copy
+        typed = typed_rows(parsed).persist()
+        staged.append(typed)
         failed_files = typed.filter(F.col("_blocking")).select("file_name").distinct()
         good = typed.join(failed_files, "file_name", "left_anti")
         good.select(*MODEL_FIELD_NAMES).write.mode("overwrite").parquet(
@@ -79,6 +82,8 @@ def load_batch(batch: DataFrame, batch_id: int, target_dir: str, ledger_dir: str
         status.unionByName(repeats).write.mode("overwrite").parquet(
             _batch_path(ledger_dir, batch_id))
     finally:
+        for df in staged:
+            df.unpersist()
         batch.unpersist()
 
 
