@@ -282,14 +282,16 @@ def decision_tree_difficulty(spark: SparkSession, base_dir: str, seed: int = 42)
 
 
 def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
-                             trees: int = 300, max_depth: int = 10) -> DataFrame:
+                             trees: int = 300, max_depth: int = 8) -> DataFrame:
     """Difficulty predicted by a 300-tree random forest, bootstrap samples and
     square-root feature subsets per split.  MLlib combines the trees by
     averaging their class probabilities, which is the majority vote where
-    leaves are pure."""
+    leaves are pure.  Depth 8 scores as well as depth 10 or 12 on these
+    features at a fraction of the cost (training cost grows with rows x
+    trees x nodes)."""
     forest = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt",
                                     bootstrap=True, subsamplingRate=1.0, impurity="gini",
-                                    maxDepth=max_depth, maxBins=64, seed=seed,
+                                    maxDepth=max_depth, maxBins=32, seed=seed,
                                     maxMemoryInMB=1024, cacheNodeIds=True)
     return _fit_predict(tree_rows(spark, base_dir), forest)
 
