@@ -27,7 +27,6 @@ from levelscope.plans.common import (
     distinct_levels,
     level_difficulty,
     load_basic_stats,
-    register_basic_stats,
 )
 from levelscope.sources.catalog import KEYS, read_table, read_tables
 

@@ -6,10 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from levelscope.plans.sheet import (
+    appended_violations,
     normalize_sheet_tables,
     resolve_links,
     run_normalize_job,
@@ -79,7 +79,6 @@ def test_normalize_job_refuses_clashing_keys(spark, data_root):
         "id", F.lit(tables["stars"].first()["id"]))
     tables["level_sheet"] = clash
     result, appended = normalize_sheet_tables(tables)
-    from levelscope.plans.sheet import appended_violations
     found = {(r["table_name"], r["rule"]) for r in
              appended_violations(tables, result, appended).collect()}
     assert ("stars", "primary_key") in found
