@@ -4,11 +4,11 @@ A plain ``rank().over(Window.orderBy(...))`` moves every row into one task.
 Here the rows are first reduced to their distinct sort keys with a row count
 (a partial, map-side aggregate).  When the number of distinct keys is small
 (checked with a count) the keys are ranked in one window; above that bound
-the keys are cut into ranges at boundaries sampled from the keys themselves,
-each range is ranked in its own task, and per-range offsets (one row per
-range, a table of bounded size) are broadcast back.  The range of a key is a
-function of the key's value, so a recomputed task lands in the same range.
-Ranks then join back to the rows on the key columns.
+the keys are range-partitioned (Spark samples the boundaries), each range is
+ranked in its own task, and per-range offsets (one row per range, a table of
+bounded size) are broadcast back.  The range-keyed table is checkpointed, so
+recomputation cannot move a key to another range.  Ranks then join back to
+the rows on the key columns.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from levelscope.session import checkpointed
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -76,7 +78,7 @@ def e_type(dt: T.DataType) -> str:
 
 
 def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_single: int,
-                 target_per_range: int, seed: int) -> DataFrame:
+                 target_per_range: int, max_ranges: int) -> DataFrame:
     """Distinct encoded keys of ``enc`` with their rank in ``out``."""
     if method not in ("rank", "dense_rank"):
         raise ValueError(f"unknown rank method {method!r}")
@@ -84,22 +86,15 @@ def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_si
     keys = enc.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{p}cnt"))
     n_keys = keys.count()
     if n_keys <= max_single:
-        bucket = F.lit(0)
+        keys = keys.withColumn(f"{p}b", F.lit(0))
     else:
-        ranges = max(2, min(4096, math.ceil(n_keys / target_per_range)))
-        frac = min(1.0, 64.0 * ranges / n_keys)
-        sample = sorted(tuple(r) for r in keys.sample(False, frac, seed).select(*names).collect())
-        step = max(1, len(sample) // ranges)
-        bounds = sorted(set(sample[step::step]))
-        key_struct = F.struct(*[F.col(n) for n in names])
-        types = {f.name: f.dataType for f in keys.schema.fields}
-        terms = [
-            F.when(key_struct >= F.struct(*[F.lit(v).cast(types[n]).alias(n)
-                                            for n, v in zip(names, b)]), 1).otherwise(0)
-            for b in bounds
-        ]
-        bucket = sum(terms[1:], terms[0]) if terms else F.lit(0)
-    keys = keys.withColumn(f"{p}b", bucket)
+        # Range-partition the distinct keys (Spark samples the boundaries and
+        # places each key by binary search); the partition index is the range.
+        # The keyed table is checkpointed, so a recomputed task cannot move a
+        # key to another range.
+        ranges = max(2, min(max_ranges, math.ceil(n_keys / target_per_range)))
+        keys = checkpointed(keys.repartitionByRange(ranges, *names)
+                            .withColumn(f"{p}b", F.spark_partition_id()))
     w = Window.partitionBy(f"{p}b").orderBy(*names)
     cnt = F.col(f"{p}cnt")
     keys = keys.withColumns({
@@ -126,8 +121,8 @@ def rank_many(
     df: DataFrame,
     specs: list[tuple[list[SortKey], str, str]],
     max_single: int = 200_000,
-    target_per_range: int = 100_000,
-    seed: int = 7,
+    target_per_range: int = 1_000_000,
+    max_ranges: int = 100_000,
 ) -> DataFrame:
     """Add one rank column per (order, output column, method) in ``specs``.
 
@@ -144,7 +139,7 @@ def rank_many(
     result = encoded
     for names, out, method in groups:
         ranked = _ranked_keys(encoded.select(*names), names, out, method, max_single,
-                              target_per_range, seed)
+                              target_per_range, max_ranges)
         result = result.join(ranked, names)
     for names, _, _ in groups:
         result = result.drop(*names)
