@@ -85,18 +85,21 @@ def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_si
     p = "_rk_"
     keys = enc.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{p}cnt"))
     n_keys = keys.count()
+    cnt = F.col(f"{p}cnt")
     if n_keys <= max_single:
-        keys = keys.withColumn(f"{p}b", F.lit(0))
-    else:
-        # Range-partition the distinct keys (Spark samples the boundaries and
-        # places each key by binary search); the partition index is the range.
-        # The keyed table is checkpointed, so a recomputed task cannot move a
-        # key to another range.
-        ranges = max(2, min(max_ranges, math.ceil(n_keys / target_per_range)))
-        keys = checkpointed(keys.repartitionByRange(ranges, *names)
-                            .withColumn(f"{p}b", F.spark_partition_id()))
+        # one window over at most max_single keys (a checked bound)
+        w = Window.orderBy(*names)
+        before = F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt
+        value = before + 1 if method == "rank" else F.row_number().over(w)
+        return keys.select(*names, value.cast("int").alias(out))
+    # Range-partition the distinct keys (Spark samples the boundaries and
+    # places each key by binary search); the partition index is the range.
+    # The keyed table is checkpointed, so a recomputed task cannot move a
+    # key to another range.
+    ranges = max(2, min(max_ranges, math.ceil(n_keys / target_per_range)))
+    keys = checkpointed(keys.repartitionByRange(ranges, *names)
+                        .withColumn(f"{p}b", F.spark_partition_id()))
     w = Window.partitionBy(f"{p}b").orderBy(*names)
-    cnt = F.col(f"{p}cnt")
     keys = keys.withColumns({
         f"{p}before": F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt,
         f"{p}pos": F.row_number().over(w),
@@ -109,6 +112,7 @@ def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_si
         (F.sum(f"{p}bn").over(wt) - F.col(f"{p}bn")).alias(f"{p}roff"),
         (F.sum(f"{p}bk").over(wt) - F.col(f"{p}bk")).alias(f"{p}koff"),
     )
+    # one row per range: a bounded broadcast
     ranked = keys.join(F.broadcast(offsets), f"{p}b")
     if method == "rank":
         value = F.col(f"{p}roff") + F.col(f"{p}before") + 1
