@@ -1,5 +1,5 @@
-"""Plan properties: no query evaluates Python per row or per batch, and the
-scans read only the columns a query needs."""
+"""Plan properties: no query evaluates Python per row or per batch or pairs
+every row with every row, and the scans read only the columns a query needs."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from levelscope.plans import distributions, explore, features, maintenance, rank
 
 QUERIES = [
     explore.level_item_counts, explore.enemy_class_mix, explore.label_summary,
-    rankings.measure_ranks, rankings.boss_row_number, distributions.avg_hits_density,
+    rankings.measure_ranks, rankings.boss_row_number, rankings.trap_count_rank,
+    distributions.avg_hits_density,
     distributions.coins_box_stats, distributions.joint_counts, features.build_model_table,
     maintenance.constraint_violations, sheet.sheet_item_links,
 ]
@@ -27,9 +28,10 @@ def small(data_root):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
-def test_no_python_evaluation(spark, small, query):
+def test_no_python_evaluation_or_all_pairs_join(spark, small, query):
     plan = _plan(query(spark, small))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF",
+                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
 
