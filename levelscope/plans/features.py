@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.functions.columns import floor_div, hits_mean, round_half_up_ratio
-from levelscope.operators.items import existing_links
 from levelscope.plans.common import distinct_levels
 from levelscope.sources.catalog import read_tables
 
@@ -109,8 +108,8 @@ def enemy_scores(levels: DataFrame, bosses: DataFrame, enemies: DataFrame,
     """
     if boss_weight * 2 != int(boss_weight * 2):
         raise ValueError("boss_weight must be a multiple of 0.5 for exact rounding")
-    scored = existing_links(enemy_details, "e_id", enemies, "eid").join(
-        enemies.select(F.col("eid").alias("e_id"), "e_rank"), "e_id")
+    # the inner join keeps only links to existing enemies (keys are unique)
+    scored = enemy_details.join(enemies.select(F.col("eid").alias("e_id"), "e_rank"), "e_id")
     per_level = scored.groupBy(F.col("star_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("e_rank").alias("_s"),
         F.count("e_rank").alias("_c"))
@@ -228,7 +227,7 @@ def build_model(tables: dict[str, DataFrame],
     """
     levels = distinct_levels(tables["stars"])
     indexer = index_flags(levels, {"boss": "bossIndex", "prankster": "prankIndex"})
-    merged = merge_replays(levels)
+    merged = merge_replays(tables["stars"])  # de-duplicates the same way (shared exchange)
     avg_hits = hits_mean()
     for level_id, delta in (adjustments or {}).items():
         avg_hits = F.when(F.col("id") == level_id, avg_hits + F.lit(delta)).otherwise(avg_hits)
