@@ -37,11 +37,6 @@ def round_half_up_ratio(num: Column, den: Column) -> Column:
     return F.when(d > 0, floor_div(2 * n + d, 2 * d))
 
 
-def round_half_up(value: Column) -> Column:
-    """Round a double half up (away from zero) to a whole number."""
-    return F.round(value, 0)
-
-
 def concat_label(*cols: str | Column, sep: str = ",") -> Column:
     """Composite label; NULL in any part gives NULL."""
     parts: list[Column] = []
@@ -85,10 +80,6 @@ def hits_mean(hits: str = "hits", hits2: str = "hits2") -> Column:
     return (F.col(hits).cast("double") + F.col(hits2).cast("double")) / F.lit(2.0)
 
 
-def yes_no(flag: Column) -> Column:
-    return F.when(flag, F.lit("Y")).otherwise(F.lit("N"))
-
-
 def md5_order_parts(seed: int, key: str | Column) -> list[Column]:
     """Three non-negative integers whose ascending order equals the text order
     of ``md5('<seed>:<key>')`` as lower-case hex (15 + 15 + 2 hex digits)."""

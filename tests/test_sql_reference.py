@@ -3,6 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -67,18 +68,14 @@ def test_matches_sql_odd_rows(spark, odd, query, sql):
 def test_approximate_quartiles_stay_within_rank_error(spark, sf):
     """Approximate box-plot quartiles are group values whose 1-based sorted
     position is within 0.01 * n of ceil(p * n)."""
-    import math
-
-    from levelscope.plans.distributions import approx_coins_box_stats, coins_box_stats
-
-    exact = {(r["difficulty"], r["has_item"]): r for r in coins_box_stats(spark, sf).collect()}
+    exact = {(r["difficulty"], r["has_item"]): r
+             for r in distributions.coins_box_stats(spark, sf).collect()}
     con = duck(sf)
     values = {}
-    from levelscope.plans.distributions import COINS_BOX_STATS_SQL
-    sql = COINS_BOX_STATS_SQL.split("q AS (")[0].rstrip().rstrip(",")
+    sql = distributions.COINS_BOX_STATS_SQL.split("q AS (")[0].rstrip().rstrip(",")
     for d, h, c in con.execute(sql + " SELECT difficulty, has_item, coins FROM l").fetchall():
         values.setdefault((d, h), []).append(c)
-    for r in approx_coins_box_stats(spark, sf).collect():
+    for r in distributions.approx_coins_box_stats(spark, sf).collect():
         key = (r["difficulty"], r["has_item"])
         vals = sorted(values[key])
         n = len(vals)
