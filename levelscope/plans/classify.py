@@ -342,3 +342,15 @@ def _reports_sql(pred_sql: str) -> tuple[str, str]:
 
 CLASS_SUBSET_CONFUSION_MATRIX_SQL, CLASS_SUBSET_CLASSIFICATION_REPORT_SQL = _reports_sql(
     CLASS_SUBSET_EXPERIMENT_SQL)
+
+
+def approx_knn_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(n, agreement): test rows, and the share on which the approximate
+    neighbour search predicts what the exact search predicts; tracks the
+    approximation's error as the data grows."""
+    prepared = prepared_rows(spark, base_dir)
+    exact = checkpointed(knn_predictions(prepared)).select("id", F.col("prediction").alias("_e"))
+    approx = knn_predictions(prepared, exact=False).select("id", F.col("prediction").alias("_a"))
+    same = F.coalesce(F.col("_e") == F.col("_a"), F.lit(False)).cast("double")
+    return exact.join(approx, "id").agg(F.count(F.lit(1)).alias("n"),
+                                        F.avg(same).alias("agreement"))

@@ -65,3 +65,9 @@ def test_reports_from_made_up_predictions(spark):
     assert rep["B"]["precision"] == pytest.approx(1 / 3) and rep["B"]["recall"] == 1.0
     assert rep["C"]["f1"] == 0.0 and rep["macro avg"]["support"] == 4
     assert rep["weighted avg"]["recall"] == pytest.approx(0.5)
+
+
+def test_approximate_search_agrees_with_exact(spark, sf):
+    row = classify.approx_knn_agreement(spark, sf).first()
+    assert row["n"] == math.ceil(0.3 * classify.difficulty_features(spark, sf).count())
+    assert row["agreement"] >= 0.95
