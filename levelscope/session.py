@@ -3,33 +3,43 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage that every executor can reach.
-    Only when the session leaves it unset (a local session) is a fresh local
-    folder created and recorded in the session, so later calls agree.
+    Where the session leaves it unset, a folder beside the session's tables is
+    used and recorded: every executor can reach the warehouse, while a
+    temporary folder is on one machine only.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="levelscope-")
+        root = spark.conf.get(WAREHOUSE_CONF).rstrip("/") + "/_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package, wherever
+    the session was started.  On a cluster, ship it with ``--py-files``."""
+    sc = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster") and not any(
+            path.rstrip("/").endswith("/" + os.path.basename(package)) for path in sc.listFiles):
+        sc.addFile(package, recursive=True)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
