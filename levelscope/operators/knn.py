@@ -89,11 +89,12 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
     # 2. quantile grid on the features with the most distinct values
     distinct = train.agg(*[F.approx_count_distinct(f).alias(f) for f in features]).first()
     usable = [i for i in range(len(features)) if w_f[i] > 0]
-    dims = sorted(usable, key=lambda i: -distinct[features[i]])[:grid_dims]
+    # without a feature that varies, all rows share one cell
+    dims = sorted(usable, key=lambda i: -distinct[features[i]])[:grid_dims] or [0]
     per_dim = max(1, min(max_bins, round((n_train / per_cell) ** (1.0 / len(dims)))))
     probs = [i / per_dim for i in range(1, per_dim)]
     edges: list[list[float]] = []
-    if probs and dims:
+    if probs and usable:
         quantiles = train.approxQuantile([features[i] for i in dims], probs, 0.001)
         edges = [sorted(set(q)) for q in quantiles]
     else:
@@ -131,8 +132,9 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
         bounds.append(done.select("_qid", "_bound"))
         if covers_all:
             break
-        pending = pending.join(done.select("_qid"), "_qid", "left_anti")
-        if stats.filter(F.col("_n") < need).limit(1).count() == 0:
+        # rows whose cells held too few training rows, or none at all
+        pending = checkpointed(pending.join(done.select("_qid"), "_qid", "left_anti"))
+        if pending.isEmpty():
             break
         radius = max(1, radius * 2)
         _log.info("k-NN bound search widens to radius %d", radius)
@@ -146,8 +148,8 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
     factor = 1.0 if exact else approx_reach
     q = te.join(bound, "_qid")
     reach = F.sqrt(F.col("_bound")) * (factor * (1 + 1e-9)) + F.lit(1e-12)
-    lo = [_bin(F.col(qcols[i]) - reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
-    hi = [_bin(F.col(qcols[i]) + reach / w_f[i], edges[j]) for j, i in enumerate(dims)]
+    lo = [_bin(F.col(qcols[i]) - reach / (w_f[i] or 1.0), edges[j]) for j, i in enumerate(dims)]
+    hi = [_bin(F.col(qcols[i]) + reach / (w_f[i] or 1.0), edges[j]) for j, i in enumerate(dims)]
     if not exact:
         lo = [F.least(l, F.greatest(F.lit(0), F.col(f"_qc{j}") - start_radius))
               for j, l in enumerate(lo)]

@@ -91,7 +91,7 @@ def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_si
         w = Window.orderBy(*names)
         before = F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt
         value = before + 1 if method == "rank" else F.row_number().over(w)
-        return keys.select(*names, value.cast("int").alias(out))
+        return keys.select(*names, value.cast("long").alias(out))
     # Range-partition the distinct keys (Spark samples the boundaries and
     # places each key by binary search); the partition index is the range.
     # The keyed table is checkpointed, so a recomputed task cannot move a
@@ -118,7 +118,7 @@ def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_si
         value = F.col(f"{p}roff") + F.col(f"{p}before") + 1
     else:
         value = F.col(f"{p}koff") + F.col(f"{p}pos")
-    return ranked.select(*names, value.cast("int").alias(out))
+    return ranked.select(*names, value.cast("long").alias(out))
 
 
 def rank_many(
@@ -127,13 +127,16 @@ def rank_many(
     max_single: int = 200_000,
     target_per_range: int = 1_000_000,
     max_ranges: int = 100_000,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add one rank column per (order, output column, method) in ``specs``.
 
     ``method`` is ``rank`` (1 + rows strictly ahead, ties share) or
     ``dense_rank`` (1 + distinct keys strictly ahead).  All key tables derive
     from the same input, so independent rankings do not nest.  For distinct
-    positions (row numbers) end the order with a unique column.
+    positions (row numbers) end the order with a unique column.  Ranks are
+    computed as 64-bit integers and returned as ``rank_type``; take ``long``
+    where a table can have more than 2^31 rows.
     """
     encoded = df
     groups: list[tuple[list[str], str, str]] = []
@@ -144,7 +147,7 @@ def rank_many(
     for names, out, method in groups:
         ranked = _ranked_keys(encoded.select(*names), names, out, method, max_single,
                               target_per_range, max_ranges)
-        result = result.join(ranked, names)
+        result = result.join(ranked.withColumn(out, F.col(out).cast(rank_type)), names)
     for names, _, _ in groups:
         result = result.drop(*names)
     return result
@@ -160,6 +163,7 @@ def number_rows(df: DataFrame, order: list[SortKey], out: str, start: int = 1,
                 **kwargs) -> DataFrame:
     """Consecutive numbers ``start, start+1, ...`` in ``order``, which must be
     unique per row (end it with a key column)."""
-    ranked = rank_rows(df, order, out=f"_{out}_rank", method="rank", **kwargs)
-    return ranked.withColumn(out, (F.col(f"_{out}_rank").cast("long") + (start - 1))) \
+    ranked = rank_rows(df, order, out=f"_{out}_rank", method="rank",
+                       rank_type="long", **kwargs)
+    return ranked.withColumn(out, (F.col(f"_{out}_rank") + (start - 1))) \
         .drop(f"_{out}_rank")

@@ -72,7 +72,7 @@ def split_rows(rows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TEST_F
     n = rows.count()
     n_test = math.ceil(fraction * n)
     ranked = rank_rows(rows, [asc(p) for p in md5_order_parts(seed, key)] + [asc(key)],
-                       out="_split_pos")
+                       out="_split_pos", rank_type="long")
     return ranked.withColumn(
         "split", F.when(F.col("_split_pos") <= n_test, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_split_pos")
@@ -296,11 +296,6 @@ def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
     return _fit_predict(tree_rows(spark, base_dir), forest)
 
 
-def tree_report(pred: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Confusion matrix and per-class report of a model's test predictions."""
-    return confusion_matrix(pred), classification_report(pred)
-
-
 # ------------------------------------------------- reports of the other models
 
 

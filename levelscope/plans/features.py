@@ -263,9 +263,9 @@ def run_model_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str,
     model = build_model_table(spark, base_dir)
     target = os.path.join(out_dir, "model")
     (model.write.mode("errorifexists").option("header", True)
-     .option("nullValue", "").option("emptyValue", '""').csv(target))
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"').csv(target))
     written = spark.read.schema(", ".join(f"{c} {t}" for c, t in MODEL_COLUMNS)) \
-        .option("header", True).csv(target)
+        .option("header", True).option("escape", '"').csv(target)
     row = completeness(written).first()
     return {"total_rows": row["total_rows"], "complete_rows": row["complete_rows"],
             "path": target}

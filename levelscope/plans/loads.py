@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from levelscope.session import checkpointed, fresh_work_dir
 from levelscope.sources.catalog import read_table, table_path
-from levelscope.streaming.arrival import loaded_table, start_arrival_load
+from levelscope.streaming.arrival import TARGET_SCHEMA, loaded_table, start_arrival_load
 from levelscope.sources.landed import (
     MODEL_FIELD_NAMES,
     error_rows,
@@ -56,8 +56,13 @@ def loadable_rows(lines: DataFrame) -> DataFrame:
 
 
 def bulk_copy_model_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows that the all-or-nothing per-run load appends to the model table."""
-    return loadable_rows(read_table(spark, base_dir, "landed_lines"))
+    """Append the landed runs to a new warehouse model table, all or nothing for
+    each run, and read the table back.  The failing values are written beside it."""
+    work = fresh_work_dir(spark, "bulk-copy")
+    table = os.path.join(work, "model_table")
+    failures = run_bulk_copy(read_table(spark, base_dir, "landed_lines"), table)
+    failures.write.parquet(os.path.join(work, "errors"))
+    return spark.read.schema(TARGET_SCHEMA).parquet(table)
 
 
 def run_bulk_copy(lines: DataFrame, table_path: str) -> DataFrame:
@@ -73,7 +78,8 @@ def load_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     shared checkpoint folder.  Returns the target table once every arrival
     available now has been processed."""
     work = fresh_work_dir(spark, "load-on-arrival")
-    query = start_arrival_load(spark, base_dir, work,
-                               file_glob=os.path.basename(table_path(base_dir, "landed_lines")))
+    # A pattern matches the table both as one file and as a folder of part files.
+    landing = table_path(base_dir, "landed_lines")
+    query = start_arrival_load(spark, f"{landing[:-1]}[{landing[-1]}]", work)
     query.awaitTermination()
     return loaded_table(spark, work)

@@ -54,18 +54,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism, so that CPU
-    heavy work on a small row set (model fitting, neighbour search) is not
-    left to the few partitions a small shuffle is coalesced into."""
-    return df.repartition(max(8, df.sparkSession.sparkContext.defaultParallelism))
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """``spread`` only when ``df`` has fewer partitions than the cluster has
-    task slots: a small input file read as one split would otherwise keep
-    CPU-heavy per-row work in a single task, while a wide input is left as
-    it is (no extra shuffle)."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return spread(df)
-    return df
+    """Round-robin ``df`` over at least as many partitions as the session
+    shuffles into, so that CPU heavy work on a small row set (model fitting,
+    neighbour search) is not left to the few partitions that a small shuffle is
+    coalesced into, and a large one is cut as finely as the session asks."""
+    spark = df.sparkSession
+    return df.repartition(max(8, spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -7,6 +7,7 @@ column pruning / filter pushdown reach the Parquet reader.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,7 +103,8 @@ def create_tables(spark: SparkSession, database: str, location: str,
                   names: list[str] | None = None) -> None:
     """Create a database and empty Parquet tables with the declared schemas.
 
-    Existing tables of the same name are replaced.  Keys and references are
+    Existing tables of the same name are replaced; their files stay, as each new
+    table gets a folder of its own below ``location``.  Keys and references are
     not enforced by Parquet tables; ``constraint_violations`` checks them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -111,5 +113,5 @@ def create_tables(spark: SparkSession, database: str, location: str,
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(
             f"CREATE TABLE {database}.{name} ({ddl}) USING parquet "
-            f"LOCATION '{os.path.join(location, name)}'"
+            f"LOCATION '{os.path.join(location, f'{name}-{uuid.uuid4().hex[:12]}')}'"
         )

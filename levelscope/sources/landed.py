@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levelscope.session import spread_if_narrow
 
 # The 20 model columns in file order, with their warehouse type and, for
 # text, the length limit in UTF-8 bytes.
@@ -29,8 +28,9 @@ MODEL_FIELDS: list[tuple[str, str, int | None]] = [
 MODEL_FIELD_NAMES = [n for n, _, _ in MODEL_FIELDS]
 DECIMAL_TYPE = "decimal(18,0)"
 
-# A comma outside double quotes: an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in which quoted stretches may hold commas.  The
+# possessive loops never go back, so that a line takes time linear in its length.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -42,7 +42,7 @@ def clean_line(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written, quotes included."""
-    return F.split(clean_line(line), _FIELD_SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), clean_line(line)), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -62,13 +62,8 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1) with ``_raw``, the line's fields as written.
-
-    Parsing is CPU work per line; a narrow input (few, large splits) is
-    spread over the cluster first.
-    """
-    data = spread_if_narrow(lines.filter(F.col("line_no") > 1))
-    return data.withColumn("_raw", raw_fields(F.col("line")))
+    """Data lines (line_no > 1) with ``_raw``, the line's fields as written."""
+    return lines.filter(F.col("line_no") > 1).withColumn("_raw", raw_fields(F.col("line")))
 
 
 def field(i: int) -> Column:

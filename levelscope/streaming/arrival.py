@@ -4,16 +4,15 @@ The source is a folder that receives landed-line files (file name, arrival
 time, line number, text).  Structured Streaming tracks which source files it
 has read in its checkpoint; each micro-batch is handled by ``load_batch``:
 
-* a delivery is all lines of one (file name, arrival time);
-* a file name already recorded in the ledger, or delivered earlier in the
-  same batch, adds nothing;
-* a first delivery loads all-or-nothing: any failing value or short line
-  records the file as failed with its errors, otherwise its rows append to
-  the target table.
-
-Every write of a batch goes to a folder named by the batch id and replaces
-it, so a batch re-run after a restart rewrites the same output instead of
-adding a second copy, and the ledger read skips the batch being run.
+* a batch stages its typed lines and their errors, and notes the deliveries
+  it has seen; a delivery is all lines of one (file name, arrival time), and its
+  lines may come in several source files and batches;
+* the loaded table takes the staged lines of each file name's first delivery,
+  unless any of its lines has a failing value or is short: all or nothing.
+
+Every write of a batch goes to a folder named by the batch id and replaces it,
+so a batch re-run after a restart rewrites the same output instead of adding a
+second copy.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from levelscope.sources.catalog import SCHEMAS
 from levelscope.sources.landed import (
@@ -34,57 +32,21 @@ from levelscope.sources.landed import (
     typed_rows,
 )
 
-LEDGER_SCHEMA = "file_name string, arrived_at timestamp_ntz, status string, batch_id long"
-
-
-def _batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
-def _read_ledger(spark: SparkSession, ledger_dir: str, before: int) -> DataFrame:
-    """Ledger rows of the batches before ``before``; empty before the first."""
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
-        ledger.limit(0).collect()
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return ledger.filter(F.col("batch_id") < before)
-
-
-def load_batch(batch: DataFrame, batch_id: int, target_dir: str, ledger_dir: str,
-               errors_dir: str) -> None:
-    """Process one micro-batch of landed lines (see module docstring)."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    staged: list[DataFrame] = []
-    try:
-        seen = _read_ledger(spark, ledger_dir, batch_id).select("file_name").distinct()
-        deliveries = batch.select("file_name", "arrived_at").distinct()
-        fresh = deliveries.join(seen, "file_name", "left_anti")
-        first = fresh.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        lines = batch.join(first, ["file_name", "arrived_at"], "left_semi")
-        parsed = parsed_lines(lines)
-        # the failed-file check and the appended rows read one typed copy
-        typed = typed_rows(parsed).persist()
-        staged.append(typed)
-        failed_files = typed.filter(F.col("_blocking")).select("file_name").distinct()
-        good = typed.join(failed_files, "file_name", "left_anti")
-        good.select(*MODEL_FIELD_NAMES).write.mode("overwrite").parquet(
-            _batch_path(target_dir, batch_id))
-        error_rows(parsed.join(failed_files, "file_name", "left_semi")).write.mode(
-            "overwrite").parquet(_batch_path(errors_dir, batch_id))
-        status = (first.join(failed_files.withColumn("_failed", F.lit(True)), "file_name", "left")
-                  .select("file_name", "arrived_at",
-                          F.when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("loaded"))
-                          .alias("status")))
-        repeats = (deliveries.join(first, ["file_name", "arrived_at"], "left_anti")
-                   .withColumn("status", F.lit("repeat")))
-        status.unionByName(repeats).write.mode("overwrite").parquet(
-            _batch_path(ledger_dir, batch_id))
-    finally:
-        for df in staged:
-            df.unpersist()
-        batch.unpersist()
+DELIVERY = ["file_name", "arrived_at"]
+DELIVERY_SCHEMA = "file_name string, arrived_at timestamp_ntz"
+
+
+def _part(work_dir: str, name: str, batch_id: int) -> str:
+    return os.path.join(work_dir, name, f"batch_id={batch_id}")
+
+
+def load_batch(batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """Stage one micro-batch of landed lines (see module docstring)."""
+    batch.select(*DELIVERY).distinct().write.mode("overwrite").parquet(
+        _part(work_dir, "deliveries", batch_id))
+    parsed = parsed_lines(batch)
+    typed_rows(parsed).write.mode("overwrite").parquet(_part(work_dir, "staged", batch_id))
+    error_rows(parsed).write.mode("overwrite").parquet(_part(work_dir, "errors", batch_id))
 
 
 def start_arrival_load(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -92,10 +54,7 @@ def start_arrival_load(spark: SparkSession, landing_dir: str, work_dir: str,
                        available_now: bool = True):
     """Start the streaming load of the files landing in ``landing_dir``
     (optionally only names matching ``file_glob``) into ``work_dir``, where
-    the target table, ledger, errors and stream checkpoint live."""
-    target = os.path.join(work_dir, "model_table")
-    ledger = os.path.join(work_dir, "ledger")
-    errors = os.path.join(work_dir, "errors")
+    the staged lines, deliveries, errors and stream checkpoint live."""
     reader = spark.readStream.schema(SCHEMAS["landed_lines"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -103,7 +62,7 @@ def start_arrival_load(spark: SparkSession, landing_dir: str, work_dir: str,
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(landing_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: load_batch(df, bid, target, ledger, errors))
+              .foreachBatch(lambda df, bid: load_batch(df, bid, work_dir))
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -114,7 +73,29 @@ _TYPES = {"int": T.IntegerType(), "decimal": T.DecimalType(18, 0), "text": T.Str
 TARGET_SCHEMA = T.StructType([T.StructField(n, _TYPES[k]) for n, k, _ in MODEL_FIELDS])
 
 
+STAGED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
+    *TARGET_SCHEMA, T.StructField("_blocking", T.BooleanType())])
+
+
+def delivery_status(spark: SparkSession, work_dir: str) -> DataFrame:
+    """(file_name, arrived_at, status) of every delivery so far: loaded, failed,
+    or repeat for a file name that had landed before."""
+    seen = spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(work_dir, "deliveries"))
+    failed = (_staged_lines(spark, work_dir).filter("_blocking").select(*DELIVERY).distinct()
+              .withColumn("_failed", F.lit(True)))
+    first = seen.groupBy("file_name").agg(F.min("arrived_at").alias("_first"))
+    return (seen.distinct().join(first, "file_name").join(failed, DELIVERY, "left")
+            .select(*DELIVERY, F.when(F.col("arrived_at") > F.col("_first"), "repeat")
+                    .when(F.col("_failed"), "failed").otherwise("loaded").alias("status")))
+
+
+def _staged_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.schema(STAGED_SCHEMA).parquet(os.path.join(work_dir, "staged"))
+
+
 def loaded_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The target table as loaded so far (model columns only)."""
-    path = os.path.join(work_dir, "model_table")
-    return spark.read.schema(TARGET_SCHEMA).parquet(path).select(*MODEL_FIELD_NAMES)
+    loaded = delivery_status(spark, work_dir).filter("status = 'loaded'")
+    return _staged_lines(spark, work_dir).join(loaded, DELIVERY, "left_semi").select(
+        *MODEL_FIELD_NAMES)

@@ -73,3 +73,26 @@ def test_fewer_training_rows_than_k(spark):
     got = knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema),
                        FEATURES, k=8).collect()
     assert [(r["id"], r["prediction"]) for r in got] == [(9, "B")]
+
+
+def test_row_between_dense_cells_is_predicted(spark):
+    """Made-up points: a diagonal of dense groups, and test rows off it, whose
+    surrounding cells hold no training row."""
+    rnd = random.Random(5)
+    train = [(i, "AB"[i % 2], *[10.0 * (i % 12) + rnd.random() for _ in range(3)], 0.0)
+             for i in range(2400)]
+    test = [(9_000 + i, "A", 10.0 * i, 110.0 - 10.0 * i, 10.0 * (i % 3), 0.0) for i in range(12)]
+    schema = "id long, difficulty string, x double, y double, z double, w double"
+    got = knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema),
+                       FEATURES, k=8, per_cell=2, weights=[1.0, 1.0, 1.0, 0.0]).collect()
+    assert {r["id"]: r["prediction"] for r in got} == brute_force(train, test, 8, [1, 1, 1, 0])
+    assert len(got) == len(test)
+
+
+def test_constant_features_give_the_smallest_keys_vote(spark):
+    schema = "id long, difficulty string, x double, y double, z double, w double"
+    train = [(i, "A" if i < 5 else "B", 1.0, 1.0, 1.0, 1.0) for i in range(40)]
+    got = knn_classify(spark.createDataFrame(train, schema),
+                       spark.createDataFrame([(99, "B", 1.0, 1.0, 1.0, 1.0)], schema),
+                       FEATURES, k=8, weights=[0.0] * 4).collect()
+    assert [(r["id"], r["prediction"]) for r in got] == [(99, "A")]

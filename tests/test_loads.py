@@ -12,14 +12,19 @@ import tempfile
 
 import pytest
 
-from levelscope.plans.loads import load_errors, loadable_rows
+from levelscope.plans.loads import load_errors, load_on_arrival, loadable_rows, run_bulk_copy
 from levelscope.sources.landed import (
     MODEL_FIELD_NAMES,
     first_deliveries,
     parsed_lines,
     text_rows,
 )
-from levelscope.streaming.arrival import load_batch, loaded_table, start_arrival_load
+from levelscope.streaming.arrival import (
+    delivery_status,
+    load_batch,
+    loaded_table,
+    start_arrival_load,
+)
 
 HEADER = ",".join(MODEL_FIELD_NAMES)
 SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no int, line string"
@@ -149,7 +154,43 @@ def test_rerun_of_a_batch_adds_nothing(spark):
     work = tempfile.mkdtemp(prefix="batch-")
     batch = spark.createDataFrame(file_lines("d/run-9/part-0.csv", T0, [good(1), good(2)]),
                                   SCHEMA)
-    dirs = [os.path.join(work, d) for d in ("model_table", "ledger", "errors")]
-    load_batch(batch, 0, *dirs)
-    load_batch(batch, 0, *dirs)
+    load_batch(batch, 0, work)
+    load_batch(batch, 0, work)
     assert loaded_table(spark, work).count() == 2
+
+
+def test_delivery_split_over_batches_loads_whole_or_not_at_all(spark):
+    work = tempfile.mkdtemp(prefix="split-")
+    whole = file_lines("d/run-9/part-0.csv", T0, [good(1), good(2), good(3)])
+    broken = file_lines("d/run-9/part-1.csv", T0, [good(4), good(5, hits="??")])
+    load_batch(spark.createDataFrame(whole[:2] + broken[:2], SCHEMA), 0, work)
+    load_batch(spark.createDataFrame(whole[2:] + broken[2:], SCHEMA), 1, work)
+    assert sorted(r["id"] for r in loaded_table(spark, work).collect()) == [1, 2, 3]
+    assert {r["file_name"][-5]: r["status"] for r in delivery_status(spark, work).collect()} == {
+        "0": "loaded", "1": "failed"}
+
+
+def test_table_of_part_files_streams_like_one_file(spark):
+    rows = made_up_lines()
+    found = []
+    for parts in (1, 5):
+        tables = tempfile.mkdtemp(prefix="landed-")
+        spark.createDataFrame(rows, SCHEMA).repartition(parts).write.parquet(
+            os.path.join(tables, "landed_lines.parquet"))
+        found.append(sorted(r["id"] for r in load_on_arrival(spark, tables).collect()))
+    assert found[0] == found[1] == [1, 2, 3, 4, 5, 8]
+
+
+def test_very_long_lines_are_parsed(spark):
+    text = ",".join(['"a, b"'] * 20_000)
+    lines = spark.createDataFrame([("d/run-1/part-0.csv", T0, 2, text)], SCHEMA)
+    assert [r["reason"] for r in load_errors(lines).collect() if r["column_name"] is None] == [
+        "extra_fields"]
+
+
+def test_bulk_copy_appends_and_lists_failures(spark, lines):
+    table = os.path.join(tempfile.mkdtemp(prefix="bulk-"), "model_table")
+    failures = run_bulk_copy(lines, table)
+    assert failures.count() == 4 and spark.read.parquet(table).count() == 5
+    run_bulk_copy(lines.filter("file_name like '%run-2%'"), table)
+    assert spark.read.parquet(table).count() == 5
