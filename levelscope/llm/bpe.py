@@ -105,7 +105,11 @@ class RememberedWords(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self.encode(word)
+        if not word[-1].isalnum() and word[-2:-1].isalpha():
+            # Pieces always part between a letter and the mark that follows it.
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self[word] = self.encode(word)
         return ids
 
 

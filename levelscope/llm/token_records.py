@@ -197,7 +197,7 @@ def _visit(manifest: DataFrame, folder: str, column: str, column_type: pa.DataTy
                              "n_tokens": pa.array(some["n_tokens"].astype("i8")),
                              name: pa.array(values, column_type)})
 
-    return shards.select("shard", "start").repartition("shard").mapInArrow(
+    return shards.select("shard", "start").repartition(max(1, manifest.count())).mapInArrow(
         read_shard, f"doc_id long, start long, n_tokens long, {column}")
 
 
