@@ -199,11 +199,19 @@ def with_verdict(stats: DataFrame, cutoffs: DataFrame, stratum: str = "lang") ->
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, stratum and others) that are kept."""
-    cutoffs = learn_cutoffs(text_statistics(docs.select("doc_id", stratum, "text")), labels, stratum)
-    row = F.struct(*docs.columns).alias("_row")
-    stats = text_statistics(docs.select("text", stratum, row))
-    return with_verdict(stats, cutoffs, stratum).where("kept").select("_row.*")
+    """The rows of ``docs`` (doc_id, text, stratum and others) that are kept.
+
+    Texts are measured once; what is rejected is found again by its id, its
+    stratum and a hash of its text, so that repeated and null ids are told apart.
+    """
+    key = docs.select("doc_id", stratum, "text", F.xxhash64("text").alias("text_hash"))
+    stats = checkpointed(text_statistics(key))
+    rejected = with_verdict(stats, learn_cutoffs(stats, labels, stratum), stratum).where(
+        "not kept").select(F.col("doc_id").alias("_id"), F.col(stratum).alias("_stratum"),
+                           F.col("text_hash").alias("_hash"))
+    return docs.join(rejected, (F.xxhash64("text") == F.col("_hash"))
+                     & F.col("doc_id").eqNullSafe(F.col("_id"))
+                     & F.col(stratum).eqNullSafe(F.col("_stratum")), "left_anti")
 
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
