@@ -48,29 +48,32 @@ def _nearest(cands: DataFrame, k: int) -> DataFrame:
     return cands.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
 
 
-def _vote(nearest: DataFrame) -> DataFrame:
+def vote(nearest: DataFrame) -> DataFrame:
+    """(_qid, prediction): the class most neighbours hold, ties to the
+    alphabetically first."""
     votes = nearest.groupBy("_qid", "_tlab").agg(F.count(F.lit(1)).alias("_votes"))
     w = Window.partitionBy("_qid").orderBy(F.col("_votes").desc(), F.col("_tlab").asc())
     return (votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("_qid", F.col("_tlab").alias("prediction")))
 
 
-def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: str = "id",
-                 label: str = "difficulty", k: int = 8, grid_dims: int = 3,
-                 per_cell: int = 16, exact: bool = True, start_radius: int = 1,
-                 max_bins: int = 256, weights: list[float] | None = None,
-                 approx_reach: float = 0.75) -> DataFrame:
-    """Predict ``label`` of every ``test`` row from its ``k`` nearest
-    ``train`` rows by Euclidean distance over ``features``.
+def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], key: str = "id",
+                       label: str = "difficulty", k: int = 8, grid_dims: int = 3,
+                       per_cell: int = 16, exact: bool = True, start_radius: int = 1,
+                       max_bins: int = 256, weights: list[float] | None = None,
+                       approx_reach: float = 0.75) -> DataFrame:
+    """The ``k`` nearest ``train`` rows of every ``test`` row by Euclidean
+    distance over ``features``: (_qid, _tid, _tlab, _d2, _rn) with the keys of
+    both rows, the neighbour's label, the squared distance and the neighbour's
+    place, 1 being nearest.
 
     ``weights`` scales each feature's difference, so the distance over
     standardised features is ``sum(((x_q - x_t) / sd) ** 2)`` on the raw
     values.  Working on raw differences keeps mathematically equal distances
     bit-for-bit equal, so exact ties reach the key tie-break.
 
-    Returns (key, label, prediction) per test row.  Inputs should be cheap to
-    recompute (checkpointed or read from storage): the search runs a few
-    small actions to size its grid.
+    Inputs should be cheap to recompute (checkpointed or read from storage):
+    the search runs a few small actions to size its grid.
     """
     n_train = train.count()
     w_f = [1.0] * len(features) if weights is None else [float(x) for x in weights]
@@ -156,8 +159,30 @@ def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: st
         hi = [F.greatest(h, F.least(F.lit(ncell[j]), F.col(f"_qc{j}") + start_radius))
               for j, h in enumerate(hi)]
     cands = candidates(q, lo, hi).filter(F.col("_d2") <= F.col("_bound") * (1 + 1e-9))
-    nearest = _nearest(cands, k)
+    return _nearest(cands, k)
+
 
-    pred = _vote(nearest)
+def knn_classify(train: DataFrame, test: DataFrame, features: list[str], key: str = "id",
+                 label: str = "difficulty", k: int = 8, **search) -> DataFrame:
+    """(key, label, prediction): ``label`` of every ``test`` row predicted by
+    the majority of its ``k`` nearest ``train`` rows.  ``search`` holds the
+    other settings of ``nearest_neighbours``."""
+    pred = vote(nearest_neighbours(train, test, features, key, label, k, **search))
     return (test.select(F.col(key).alias("_qid"), F.col(key), F.col(label))
             .join(pred, "_qid").select(key, label, "prediction"))
+
+
+def vote_by_neighbours(nearest: DataFrame, max_k: int) -> DataFrame:
+    """(_qid, k, prediction) for every k from 1 to ``max_k``: the vote of the k
+    nearest rows, or of all where there are fewer.
+
+    One search serves every k: the labels of a row's neighbours, at most
+    ``max_k`` of them, are held in order, and each k counts a prefix."""
+    labels = nearest.groupBy("_qid").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_rn", "_tlab"))), lambda n: n["_tlab"]).alias("_l"))
+    first = labels.select("_qid", "_l", F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")) \
+        .withColumn("_l", F.slice("_l", 1, F.col("k")))
+    counted = F.transform(F.array_sort(F.array_distinct("_l")), lambda c, i: F.struct(
+        F.size(F.filter("_l", lambda x: x == c)).alias("votes"), (-i).alias("place"),
+        c.alias("label")))
+    return first.select("_qid", "k", F.array_max(counted)["label"].alias("prediction"))

@@ -159,11 +159,25 @@ def rank_rows(df: DataFrame, order: list[SortKey], out: str = "rank", method: st
     return rank_many(df, [(order, out, method)], **kwargs)
 
 
-def number_rows(df: DataFrame, order: list[SortKey], out: str, start: int = 1,
-                **kwargs) -> DataFrame:
-    """Consecutive numbers ``start, start+1, ...`` in ``order``, which must be
-    unique per row (end it with a key column)."""
-    ranked = rank_rows(df, order, out=f"_{out}_rank", method="rank",
-                       rank_type="long", **kwargs)
-    return ranked.withColumn(out, (F.col(f"_{out}_rank") + (start - 1))) \
-        .drop(f"_{out}_rank")
+def number_rows(df: DataFrame, order: list[SortKey], out: str, start: int = 1) -> DataFrame:
+    """Consecutive 64-bit numbers ``start, start+1, ...`` in ``order``, which
+    must be unique per row (end it with a key column).
+
+    The rows are cut into ranges of the order and sorted inside each, in one
+    shuffle.  A row's number is its place in its range plus the sizes of the
+    ranges before it, a table of one row per range.  The placed rows are
+    checkpointed, so a recomputed task cannot move a row.
+    """
+    encoded, names = _encode(df, order, "_no_")
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the upper bits of this id are the partition, the lower 33 the place in it
+    placed = checkpointed(encoded.repartitionByRange(ranges, *names).sortWithinPartitions(*names)
+                          .drop(*names).withColumn("_no_id", F.monotonically_increasing_id()))
+    placed = placed.withColumns({"_no_range": F.shiftright("_no_id", 33),
+                                 "_no_place": F.col("_no_id").bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = placed.groupBy("_no_range").agg(F.count(F.lit(1)).alias("_no_size"))
+    before = F.sum("_no_size").over(Window.orderBy("_no_range")) - F.col("_no_size")
+    offsets = sizes.select("_no_range", before.alias("_no_before"))
+    return (placed.join(F.broadcast(offsets), "_no_range")
+            .withColumn(out, F.col("_no_before") + F.col("_no_place") + F.lit(start).cast("long"))
+            .drop("_no_id", "_no_range", "_no_place", "_no_before"))

@@ -3,9 +3,9 @@ reproducible split, standardisation, decision tree, random forest and
 k-nearest neighbours, with their confusion matrices and reports.
 
 Model fitting uses MLlib; k-NN is the grid-pruned join of
-``levelscope.operators.knn``.  Intermediate feature rows are checkpointed to
-the session's checkpoint folder so the few small actions that size a split or
-a search do not recompute the whole feature job.
+``levelscope.operators.knn``.  The model table is stored once per run and the
+classifiers read their columns from it, so the few small actions that size a
+split or a search do not recompute the whole feature job.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from levelscope.functions.columns import md5_order_parts
 from levelscope.operators.evaluation import accuracy, classification_report, confusion_matrix
-from levelscope.operators.knn import knn_classify
-from levelscope.operators.ranking import asc, rank_rows
-from levelscope.plans.features import BUILD_MODEL_TABLE_SQL, build_model_table
-from levelscope.session import checkpointed, spread
+from levelscope.operators.knn import knn_classify, nearest_neighbours, vote_by_neighbours
+from levelscope.operators.ranking import asc, number_rows
+from levelscope.plans.features import BUILD_MODEL_TABLE_SQL, model_rows, stored_model
+from levelscope.session import checkpointed, fresh_work_dir, spread
 
 FEATURES = ["deaths", "avg_hits", "bossIndex", "prankIndex", "enemy_rank", "trap_rank",
             "power_rank"]
@@ -50,7 +50,12 @@ def select_features(model: DataFrame, features: list[str] = FEATURES,
 
 def difficulty_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven model features and the difficulty label, complete rows only."""
-    return select_features(build_model_table(spark, base_dir))
+    return select_features(model_rows(spark, base_dir))
+
+
+def catalog_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog's model table, stored in a new work folder and read back."""
+    return stored_model(spark, model_rows(spark, base_dir), fresh_work_dir(spark, "classify"))
 
 
 DIFFICULTY_FEATURES_SQL = f"""
@@ -67,12 +72,12 @@ def split_rows(rows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TEST_F
     """Add ``split``: the ``ceil(fraction * n)`` rows with the smallest
     ``md5('<seed>:<key>')`` are 'test', the others 'train'.
 
-    The digest order is a distributed global rank, so no task sorts all rows.
+    The digest order is a distributed global numbering, so no task sorts all rows.
     """
     n = rows.count()
     n_test = math.ceil(fraction * n)
-    ranked = rank_rows(rows, [asc(p) for p in md5_order_parts(seed, key)] + [asc(key)],
-                       out="_split_pos", rank_type="long")
+    ranked = number_rows(rows, [asc(p) for p in md5_order_parts(seed, key)] + [asc(key)],
+                         "_split_pos")
     return ranked.withColumn(
         "split", F.when(F.col("_split_pos") <= n_test, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_split_pos")
@@ -80,7 +85,7 @@ def split_rows(rows: DataFrame, seed: int = SPLIT_SEED, fraction: float = TEST_F
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 70/30 split of the feature rows."""
-    rows = checkpointed(difficulty_features(spark, base_dir))
+    rows = select_features(catalog_model(spark, base_dir))
     return split_rows(rows).select("id", "split")
 
 
@@ -127,7 +132,7 @@ def scale_weights(rows: DataFrame, features: list[str] = FEATURES) -> list[float
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven features standardised over all rows."""
-    rows = checkpointed(difficulty_features(spark, base_dir))
+    rows = select_features(catalog_model(spark, base_dir))
     return standardize(rows).select("id", LABEL, *FEATURES)
 
 
@@ -143,15 +148,14 @@ STANDARDIZE_FEATURES_SQL = _standardize_sql(DIFFICULTY_FEATURES_SQL)
 # ---------------------------------------------------------------------- k-NN
 
 
-def prepared_rows(spark: SparkSession, base_dir: str,
-                  exclude: list[str] | None = None) -> tuple[DataFrame, list[float]]:
-    """Feature rows, optionally without some classes, split and checkpointed,
-    with the standardisation weights fitted on all of them."""
-    rows = difficulty_features(spark, base_dir)
+def prepared_rows(model: DataFrame, exclude: list[str] | None = None
+                  ) -> tuple[DataFrame, list[float]]:
+    """Feature rows of a stored model table, optionally without some classes,
+    with their split, and the standardisation weights fitted on all of them."""
+    rows = select_features(model)
     if exclude:
-        rows = rows.filter(~F.coalesce(F.col(LABEL).isin(exclude), F.lit(False)))
-    rows = checkpointed(rows)
-    return checkpointed(split_rows(rows)), scale_weights(rows)
+        rows = rows.filter(~F.col(LABEL).isin(exclude))
+    return split_rows(rows), scale_weights(rows)
 
 
 def knn_predictions(prepared: tuple[DataFrame, list[float]], exact: bool = True) -> DataFrame:
@@ -165,17 +169,17 @@ def knn_predictions(prepared: tuple[DataFrame, list[float]], exact: bool = True)
 def knn_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out difficulty predicted by the majority of the 8 nearest
     training levels in standardised feature space."""
-    return knn_predictions(prepared_rows(spark, base_dir))
+    return knn_predictions(prepared_rows(catalog_model(spark, base_dir)))
 
 
 def approx_knn_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest-neighbour prediction with the approximate (bounded) search."""
-    return knn_predictions(prepared_rows(spark, base_dir), exact=False)
+    return knn_predictions(prepared_rows(catalog_model(spark, base_dir)), exact=False)
 
 
 def class_subset_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-NN again without the Harder and Expert classes, rescaled and resplit."""
-    return knn_predictions(prepared_rows(spark, base_dir, exclude=EXCLUDED_CLASSES))
+    return knn_predictions(prepared_rows(catalog_model(spark, base_dir), exclude=EXCLUDED_CLASSES))
 
 
 def knn_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,12 +258,12 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support),
 # ------------------------------------------------------------- tree models
 
 
-def _fit_predict(rows: DataFrame, estimator) -> DataFrame:
+def _fit_predict(rows: DataFrame, estimator, features: list[str] = FEATURES) -> DataFrame:
     train = spread(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
     # a class seen only among test rows gets a spare index instead of failing
     indexer = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
     estimator = estimator.setFeaturesCol("_features").setLabelCol("_label") \
         .setPredictionCol("_pred").setRawPredictionCol("_raw").setProbabilityCol("_prob")
     fitted = Pipeline(stages=[indexer, assembler, estimator]).fit(train)
@@ -270,23 +274,24 @@ def _fit_predict(rows: DataFrame, estimator) -> DataFrame:
 
 
 def tree_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unscaled feature rows with their split, checkpointed."""
-    rows = checkpointed(difficulty_features(spark, base_dir))
-    return checkpointed(split_rows(rows))
+    """Unscaled feature rows of the stored model table with their split."""
+    return split_rows(select_features(catalog_model(spark, base_dir)))
 
 
 def decision_tree_difficulty(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Difficulty predicted by a Gini decision tree of depth at most 6."""
-    tree = DecisionTreeClassifier(maxDepth=6, impurity="gini", seed=seed, maxBins=64)
-    return _fit_predict(tree_rows(spark, base_dir), tree)
+    return _fit_predict(tree_rows(spark, base_dir), _tree(seed))
+
+
+def _tree(seed: int) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(maxDepth=6, impurity="gini", seed=seed, maxBins=64)
 
 
 def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
                              trees: int = 300, max_depth: int = 8) -> DataFrame:
     """Difficulty predicted by a 300-tree random forest, bootstrap samples and
-    square-root feature subsets per split.  MLlib combines the trees by
-    averaging their class probabilities, which is the majority vote where
-    leaves are pure.  Depth 8 scores as well as depth 10 or 12 on these
+    square-root feature subsets per split, combined by averaging the trees'
+    class probabilities.  Depth 8 scores as well as depth 10 or 12 on these
     features at a fraction of the cost (training cost grows with rows x
     trees x nodes)."""
     forest = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt",
@@ -343,9 +348,71 @@ def approx_knn_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """(n, agreement): test rows, and the share on which the approximate
     neighbour search predicts what the exact search predicts; tracks the
     approximation's error as the data grows."""
-    prepared = prepared_rows(spark, base_dir)
+    prepared = prepared_rows(catalog_model(spark, base_dir))
     exact = checkpointed(knn_predictions(prepared)).select("id", F.col("prediction").alias("_e"))
     approx = knn_predictions(prepared, exact=False).select("id", F.col("prediction").alias("_a"))
     same = F.coalesce(F.col("_e") == F.col("_a"), F.lit(False)).cast("double")
     return exact.join(approx, "id").agg(F.count(F.lit(1)).alias("n"),
                                         F.avg(same).alias("agreement"))
+
+
+# ------------------------------------------------------------- model choices
+
+MAX_NEIGHBOURS = 20
+
+
+def tune_knn_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(k, n_test, n_correct, accuracy, is_best) for 1 to 20 neighbours: how many
+    held-out levels each number predicts right.  The best is the smallest k with
+    the most right predictions.  One search for 20 neighbours serves every k."""
+    rows, weights = prepared_rows(catalog_model(spark, base_dir))
+    test = rows.filter(F.col("split") == "test")
+    nearest = nearest_neighbours(rows.filter(F.col("split") == "train"), test, FEATURES,
+                                 label=LABEL, k=MAX_NEIGHBOURS, weights=weights)
+    votes = vote_by_neighbours(nearest, MAX_NEIGHBOURS).withColumnRenamed("_qid", "id")
+    counts = checkpointed(votes.join(test.select("id", LABEL), "id").groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(F.col("prediction") == F.col(LABEL)).alias("n_correct")))
+    best = counts.agg(F.max_by("k", F.struct("n_correct", -F.col("k")))).first()[0]
+    return counts.select(
+        "k", "n_test", "n_correct", (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
+        (F.col("k") == F.lit(best)).alias("is_best"))
+
+
+ALL_FEATURES = ["deaths", "star_bits", "coins", "major_sections", "lives_found", "avg_hits",
+                "bossIndex", "prankIndex", "enemy_rank", "trap_rank", "power_rank"]
+# Features each set leaves out.
+FEATURE_SETS = {
+    "all": [],
+    "no_lives_sections": ["lives_found", "major_sections"],
+    "no_coins_bits": ["lives_found", "major_sections", "coins", "star_bits"],
+}
+
+
+def compare_feature_sets(rows: DataFrame, sets: dict[str, list[str]], seed: int = 42) -> DataFrame:
+    """One decision tree per feature set, trained and tested on the same split
+    ``rows``: (feature_set, n_features, n_train, n_test, baseline, accuracy).
+    ``baseline`` is the accuracy of always saying the commonest training class."""
+    classes = rows.groupBy(LABEL).agg(F.count_if(F.col("split") == "train").alias("train"),
+                                      F.count_if(F.col("split") == "test").alias("test"))
+    # one row per class; the first of equally common classes is the baseline
+    top = classes.orderBy(F.col("train").desc(), LABEL).first()
+    totals = classes.agg(F.sum("train"), F.sum("test")).first()
+    out = None
+    for name, features in sets.items():
+        tested = _fit_predict(rows, _tree(seed), features).agg(
+            F.lit(name).alias("feature_set"), F.lit(len(features)).alias("n_features"),
+            F.lit(totals[0]).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+            F.lit(top["test"] / totals[1]).alias("baseline"),
+            F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("accuracy"))
+        out = tested if out is None else out.unionByName(tested)
+    return out
+
+
+def feature_set_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a decision tree predicts difficulty better without lives,
+    sections, coins and star bits among its features."""
+    rows = split_rows(select_features(catalog_model(spark, base_dir), ALL_FEATURES))
+    return compare_feature_sets(rows, {
+        name: [f for f in ALL_FEATURES if f not in left_out]
+        for name, left_out in FEATURE_SETS.items()})

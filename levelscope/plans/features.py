@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from levelscope.functions.columns import floor_div, hits_mean, round_half_up_ratio
 from levelscope.plans.common import distinct_levels
+from levelscope.session import fresh_work_dir
 from levelscope.sources.catalog import read_tables
 
 STAR_COLUMNS = [
@@ -243,11 +244,36 @@ def build_model(tables: dict[str, DataFrame],
     return out.select(*[F.col(c).cast(t).alias(c) for c, t in MODEL_COLUMNS])
 
 
-def build_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-level difficulty model table."""
+def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table's rows, computed from the catalog."""
     return build_model(read_tables(spark, base_dir, *MODEL_TABLES))
 
 
+def stored_model(spark: SparkSession, model: DataFrame, out_dir: str) -> DataFrame:
+    """Store the model table as Parquet below ``out_dir`` and read it back, so
+    that later steps scan only the columns they need."""
+    target = os.path.join(out_dir, "model_table")
+    model.write.parquet(target)
+    return spark.read.schema(model.schema).parquet(target)
+
+
+def write_model(spark: SparkSession, model: DataFrame, out_dir: str) -> DataFrame:
+    """Write the model table below ``out_dir`` and return the stored rows:
+    ``model_table`` as Parquet, ``model`` as CSV files with a header, and
+    ``report`` with the number of total and complete rows."""
+    stored = stored_model(spark, model, out_dir)
+    (stored.write.option("header", True).option("nullValue", "").option("emptyValue", '""')
+     .option("escape", '"').csv(os.path.join(out_dir, "model")))
+    completeness(stored).write.json(os.path.join(out_dir, "report"))
+    return stored
+
+
+def build_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-level difficulty model table, written to a new work folder as
+    ``write_model`` does."""
+    return write_model(spark, model_rows(spark, base_dir), fresh_work_dir(spark, "model"))
+
+
 def completeness(model: DataFrame, cols: list[str] = AUDITED_COLUMNS) -> DataFrame:
     """Total rows against rows with no NULL among ``cols``, in one pass."""
     complete = F.lit(True)
@@ -258,27 +284,22 @@ def completeness(model: DataFrame, cols: list[str] = AUDITED_COLUMNS) -> DataFra
 
 
 def run_model_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, int]:
-    """Build the model table from the catalog, write it as CSV files with a
-    header below ``out_dir``, and report total and complete rows."""
-    model = build_model_table(spark, base_dir)
-    target = os.path.join(out_dir, "model")
-    (model.write.mode("errorifexists").option("header", True)
-     .option("nullValue", "").option("emptyValue", '""').option("escape", '"').csv(target))
-    written = spark.read.schema(", ".join(f"{c} {t}" for c, t in MODEL_COLUMNS)) \
-        .option("header", True).option("escape", '"').csv(target)
-    row = completeness(written).first()
-    return {"total_rows": row["total_rows"], "complete_rows": row["complete_rows"],
-            "path": target}
+    """Build the model table from the catalog, write it below ``out_dir``, and
+    report total and complete rows and the folder of the CSV files."""
+    write_model(spark, model_rows(spark, base_dir), out_dir)
+    report = spark.read.json(os.path.join(out_dir, "report")).first()
+    return {"total_rows": report["total_rows"], "complete_rows": report["complete_rows"],
+            "path": os.path.join(out_dir, "model")}
 
 
 def model_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of the model table: total rows and rows free of missing values."""
-    return completeness(build_model_table(spark, base_dir))
+    return completeness(model_rows(spark, base_dir))
 
 
 def enemy_rank_by_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean enemy score feature per difficulty class."""
-    return (build_model_table(spark, base_dir).groupBy("difficulty")
+    return (model_rows(spark, base_dir).groupBy("difficulty")
             .agg(F.avg("enemy_rank").alias("avg_enemy_rank")))
 
 

@@ -10,15 +10,23 @@ table is validated before anything is written.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.functions.columns import list_tokens
 from levelscope.operators.ranking import asc, number_rows
+from levelscope.plans.common import distinct_levels
+from levelscope.plans.features import build_model, write_model
 from levelscope.plans.maintenance import FOREIGN_KEYS
-from levelscope.sources.catalog import ITEM_KINDS, KEYS, SCHEMAS, read_table, read_tables
+from levelscope.session import checkpointed, fresh_work_dir
+from levelscope.sources.catalog import (
+    ITEM_KINDS,
+    KEYS,
+    SCHEMAS,
+    read_table,
+    read_tables,
+    table_path,
+)
 
 LIST_COLUMNS = ["enemies", "new_enemies", "traps", "powerups", "techniques"]
 # Lists that link levels to items (new_enemies only records first sightings).
@@ -271,8 +279,11 @@ def level_rows(sheet: DataFrame) -> DataFrame:
 
 
 def normalize_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Level rows of the normalised sheet (the job below writes the rest)."""
-    return level_rows(read_table(spark, base_dir, "level_sheet"))
+    """The sheet as a catalog of its own: its levels, kept bosses, grown item
+    dimensions and links are checked and written to a new work folder.  Returns
+    the written level rows."""
+    tables = read_tables(spark, base_dir, "level_sheet", *LINK_LISTS)
+    return write_with_sheet(spark, tables, fresh_work_dir(spark, "normalized"))["stars"]
 
 
 NORMALIZE_SHEET_SQL = """
@@ -299,9 +310,12 @@ def normalize_sheet_tables(tables: dict[str, DataFrame]
     Existing rows and keys never change: new levels, kept bosses (fresh keys
     after the largest boss key), unknown item names (keys from
     ``resolve_links``) and one bridge link per token (fresh link keys after the
-    largest key of the four bridges) are appended.
+    largest key of the four bridges) are appended.  Catalog tables that
+    ``tables`` lacks start empty.
     """
     sheet = tables["level_sheet"]
+    tables = {name: sheet.sparkSession.createDataFrame([], SCHEMAS[name])
+              for name in NORMALIZED_TABLES if name not in tables} | tables
     out = {name: df for name, df in tables.items() if name != "level_sheet"}
     appended: dict[str, DataFrame] = {}
     levels = level_rows(sheet)
@@ -316,7 +330,7 @@ def normalize_sheet_tables(tables: dict[str, DataFrame]
     out["bosses"] = tables["bosses"].unionByName(new_bosses, allowMissingColumns=True)
 
     names = dimension_names(tables)
-    links = resolve_links(sheet_tokens(sheet, LINK_LISTS), names)
+    links = checkpointed(resolve_links(sheet_tokens(sheet, LINK_LISTS), names))
     new_items = links.filter("is_new").select("list_name", F.col("token").alias("name"),
                                               "item_id").distinct()
     for list_name in LINK_LISTS:
@@ -348,6 +362,10 @@ def normalize_sheet_tables(tables: dict[str, DataFrame]
     return out, appended
 
 
+NORMALIZED_TABLES = ["stars", "bosses", "enemies", "traps", "powerups", "techniques",
+                     "enemy_details", "trap_details", "powerup_details", "technique_details"]
+
+
 def appended_violations(before: dict[str, DataFrame], after: dict[str, DataFrame],
                         appended: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, column_name, n) of key and reference rules broken by
@@ -381,27 +399,35 @@ def appended_violations(before: dict[str, DataFrame], after: dict[str, DataFrame
     return out.filter(F.col("n") > 0)
 
 
-NORMALIZED_TABLES = ["stars", "bosses", "enemies", "traps", "powerups", "techniques",
-                     "enemy_details", "trap_details", "powerup_details", "technique_details"]
-
-
-def run_normalize_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Take the sheet into the catalog and write every table below ``out_dir``.
+def write_with_sheet(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
+                     ) -> dict[str, DataFrame]:
+    """Take ``tables["level_sheet"]`` into the catalog ``tables``, write every
+    table below ``out_dir`` and return the written tables.
 
     Key and reference rules are checked for the appended rows first; if any
     is violated nothing is written and ``ValueError`` is raised.  Rows that
     were already in the catalog are carried over as they are.
     """
-    tables = read_tables(spark, base_dir, "level_sheet", *NORMALIZED_TABLES)
     result, appended = normalize_sheet_tables(tables)
-    found = appended_violations(tables, result, appended).collect()
+    before = {name: tables.get(name, rows.limit(0)) for name, rows in result.items()}
+    found = appended_violations(before, result, appended).collect()
     if found:
         raise ValueError(f"sheet would break key rules: {[r.asDict() for r in found]}")
-    written = {}
     for name in NORMALIZED_TABLES:
-        path = os.path.join(out_dir, f"{name}.parquet")
         result[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) \
-            .write.mode("errorifexists").parquet(path)
-        written[name] = path
-    return written
+            .write.mode("errorifexists").parquet(table_path(out_dir, name))
+    return read_tables(spark, out_dir, *NORMALIZED_TABLES)
 
+
+def grow_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table over the catalog grown by the sheet's new levels.
+
+    A sheet level that the catalog already holds is skipped with everything it
+    lists.  The grown tables and the model table are written to a new work
+    folder; running again on the grown tables adds nothing."""
+    tables = read_tables(spark, base_dir, "level_sheet", *NORMALIZED_TABLES)
+    tables["stars"] = distinct_levels(tables["stars"])
+    tables["level_sheet"] = tables["level_sheet"].join(tables["stars"].select("id"), "id",
+                                                       "left_anti")
+    work = fresh_work_dir(spark, "grown-catalog")
+    return write_model(spark, build_model(write_with_sheet(spark, tables, work)), work)

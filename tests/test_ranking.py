@@ -48,14 +48,19 @@ def test_dense_rank_matches_window(rows, max_single):
 
 
 def test_number_rows_is_consecutive_and_ordered(rows):
-    numbered = number_rows(rows, [asc("b"), asc("id")], "n", start=4000, max_single=50,
-                           target_per_range=100)
+    numbered = number_rows(rows, [asc("b"), asc("id")], "n", start=4000)
     got = sorted((r["n"], r["b"] is None, r["b"] or 0, r["id"]) for r in numbered.collect())
     assert [g[0] for g in got] == list(range(4000, 4000 + rows.count()))
     keys = [(not g[1], g[2], g[3]) for g in got]  # NULLs first in ascending order
     assert keys == sorted(keys)
 
 
+def test_numbers_pass_the_32_bit_range(spark):
+    numbered = number_rows(spark.range(3), [desc("id")], "n", start=2**31 - 1)
+    assert {r["id"]: r["n"] for r in numbered.collect()} == {
+        2: 2**31 - 1, 1: 2**31, 0: 2**31 + 1}
+
+
 def test_independent_rankings_do_not_interfere(rows):
     both = rank_many(rows, [([desc("a")], "ra", "rank"), ([asc("b")], "rb", "rank")])
     got = {r["id"]: (r["ra"], r["rb"]) for r in both.collect()}

@@ -8,12 +8,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from levelscope.plans.maintenance import violations
 from levelscope.plans.sheet import (
     appended_violations,
+    grow_catalog,
     normalize_sheet_tables,
     resolve_links,
-    run_normalize_job,
     sheet_tokens,
+    write_with_sheet,
 )
 from levelscope.sources.catalog import SCHEMAS
 
@@ -52,23 +54,46 @@ def _catalog(spark, root):
             for n in names}
 
 
-def test_normalize_job_appends_valid_rows(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    out = tempfile.mkdtemp(prefix="normalized-")
-    written = run_normalize_job(spark, base, out)
+BRIDGES = ["enemy_details", "trap_details", "powerup_details", "technique_details"]
+
+
+def test_sheet_becomes_a_catalog_without_faults(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
     tables = _catalog(spark, base)
-    new_stars = spark.read.parquet(written["stars"])
-    assert new_stars.count() == tables["stars"].count() + \
+    only = {n: tables[n] for n in ["level_sheet", "enemies", "traps", "powerups", "techniques"]}
+    written = write_with_sheet(spark, only, tempfile.mkdtemp(prefix="normalized-"))
+    faults = violations(written, rules=("primary_key", "foreign_key")).collect()
+    assert faults == []
+    assert written["stars"].count() == tables["level_sheet"].select("id").distinct().count()
+    tokens = sheet_tokens(tables["level_sheet"], ["enemies", "traps", "powerups", "techniques"])
+    assert sum(written[b].count() for b in BRIDGES) == tokens.count()
+
+
+def test_sheet_rows_are_appended_to_a_catalog(spark, data_root):
+    tables = _catalog(spark, os.path.join(data_root, "sf0.001"))
+    written = write_with_sheet(spark, tables, tempfile.mkdtemp(prefix="normalized-"))
+    assert written["stars"].count() == tables["stars"].count() + \
         tables["level_sheet"].select("id").distinct().count()
-    links = sum(spark.read.parquet(written[b]).count() for b in
-                ["enemy_details", "trap_details", "powerup_details", "technique_details"])
-    old = sum(tables[b].count() for b in
-              ["enemy_details", "trap_details", "powerup_details", "technique_details"])
     tokens = sheet_tokens(tables["level_sheet"], ["enemies", "traps", "powerups", "techniques"])
-    assert links == old + tokens.count()
+    assert sum(written[b].count() for b in BRIDGES) == \
+        sum(tables[b].count() for b in BRIDGES) + tokens.count()
     for dim, key in [("enemies", "eid"), ("traps", "trap_id")]:
-        d = spark.read.parquet(written[dim])
-        assert d.select(key).distinct().count() == d.count()
+        assert written[dim].select(key).distinct().count() == written[dim].count()
+
+
+def test_growing_twice_adds_nothing(spark, data_root, tmp_path):
+    tables = _catalog(spark, os.path.join(data_root, "sf0.001"))
+    first = tmp_path / "first"
+    for name, rows in tables.items():
+        rows.write.parquet(str(first / f"{name}.parquet"))
+    once = grow_catalog(spark, str(first))
+    grown = os.path.dirname(once.inputFiles()[0].removeprefix("file:")).removesuffix("/model_table")
+    tables["level_sheet"].write.parquet(os.path.join(grown, "level_sheet.parquet"))
+    twice = grow_catalog(spark, grown)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    new = tables["level_sheet"].join(tables["stars"], "id", "left_anti").select("id").distinct()
+    stars = spark.read.parquet(os.path.join(grown, "stars.parquet"))
+    assert stars.count() == tables["stars"].select("id").distinct().count() + new.count()
 
 
 def test_normalize_job_refuses_clashing_keys(spark, data_root):

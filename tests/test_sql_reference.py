@@ -11,15 +11,17 @@ import pytest
 from levelscope.plans import (
     classify,
     distributions,
+    exchange,
     explore,
     features,
     maintenance,
     rankings,
+    scores,
     sheet,
 )
 from tests.oracle import assert_same, duck
 
-MODULES = [explore, rankings, distributions, features, maintenance, sheet, classify]
+MODULES = [explore, rankings, distributions, features, maintenance, sheet, classify, scores, exchange]
 
 
 def _pairs(modules):
@@ -35,7 +37,8 @@ def _pairs(modules):
 
 ALL = _pairs(MODULES)
 # Queries cheap enough to run again on the copy with nulls, repeats and orphans.
-CHEAP = _pairs([explore, rankings, distributions, features, maintenance, sheet])
+CHEAP = _pairs([explore, rankings, distributions, features, maintenance, sheet, scores,
+                exchange])
 
 
 @pytest.fixture(scope="module")
