@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,6 +35,8 @@ KEPT_GROUPS = 40_000
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 REMEMBERED_WORDS = 400_000
+#: Words scored together.
+SCORED_WORDS = 50_000
 #: Words labelled together, which bounds the memory of a pass.
 PASS_WORDS = 1_000_000
 
@@ -57,9 +60,9 @@ def letter_groups(run: str) -> Iterator[str]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    scripts: dict[str, list[int]]  # the languages written in each script
-    groups: dict[str, np.ndarray]  # log-probabilities by language
-    unseen: np.ndarray
+    groups: dict[str, int]  # the row of ``weights`` for each letter group
+    scripts: dict[str, int]  # and the one that bars languages of other scripts
+    weights: np.ndarray  # by row and language; the last row is for unseen groups
     _rows: dict[str, int] = field(default_factory=dict)
     _scores: np.ndarray | None = None
     _letters: np.ndarray | None = None
@@ -67,30 +70,36 @@ class LanguageModel:
     def __getstate__(self):
         return self.__dict__ | {"_rows": {}, "_scores": None, "_letters": None}
 
-    def score(self, word: str) -> tuple[np.ndarray, int]:
-        """(log-probability for each language, number of letters) of a word."""
-        total, letters = np.zeros(len(self.languages)), 0
-        for run in _RUN.findall(word):
-            letters += sum(map(str.isalpha, run))
-            seen = [self.groups.get(g, self.unseen) for g in letter_groups(run)]
-            total += np.sum(seen, axis=0) / 3  # each letter is in three groups
-            allowed = self.scripts.get(script(run[0]))
-            if allowed:
-                barred = np.full(len(self.languages), -50.0)
-                barred[allowed] = 0
-                total += barred
-        return total - total.max(), letters
+    def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(log-probability for each language, number of letters) of each word."""
+        row, unseen = self.groups.get, len(self.weights) - 1
+        rows, ends, letters = array("i"), [], []
+        for word in words:
+            n = 0
+            for run in _RUN.findall(word):
+                n += len(run) if run.isalpha() else sum(map(str.isalpha, run))
+                rows.extend([row(g, unseen) for g in letter_groups(run)])
+                barring = self.scripts.get(script(run[0]))
+                if barring is not None:
+                    rows.append(barring)
+            ends.append(len(rows))
+            letters.append(n)
+        rows = np.frombuffer(rows, np.int32) if rows else np.zeros(0, np.int32)
+        of_word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        # A language at a time, as a very long word has millions of groups.
+        total = np.stack([np.bincount(of_word, of_language[rows], len(words))
+                          for of_language in self.weights.T], axis=1) / 3  # a letter is in three groups
+        return (total - total.max(axis=1, keepdims=True)).astype(np.float32), np.array(letters, np.int64)
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The places of ``words`` in the remembered scores."""
         if len(self._rows) > REMEMBERED_WORDS:
             self._rows, self._scores, self._letters = {}, None, None
         new = list(dict.fromkeys(w for w in words if w not in self._rows))
-        if new or self._scores is None:
-            found = [self.score(w) for w in new]
-            scores = np.array([s for s, _ in found], np.float32).reshape(-1, len(self.languages))
-            letters = np.array([n for _, n in found], np.int64)
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
+        for at in range(0, len(new), SCORED_WORDS):
+            some = new[at:at + SCORED_WORDS]
+            scores, letters = self.score(some)
+            self._rows.update(zip(some, range(len(self._rows), len(self._rows) + len(some))))
             self._scores = scores if self._scores is None else np.concatenate([self._scores, scores])
             self._letters = letters if self._letters is None else np.concatenate(
                 [self._letters, letters])
@@ -110,6 +119,10 @@ class LanguageModel:
                 stop += 1
             some = order[at:stop]
             rows = self.rows([w for i in some for w in texts[i]])
+            if not len(rows):
+                for i in some:
+                    labels[i] = letters[i] = rows
+                break
             ends = np.cumsum(sizes[some])
             path = viterbi(self._scores[rows], ends - sizes[some], sizes[some])
             for i, of_path, of_letters in zip(some, np.split(path, ends[:-1]),
@@ -203,9 +216,16 @@ def learn_languages(docs: DataFrame, learned_documents: int = LEARNED_DOCUMENTS)
             groups.setdefault(g, unseen.copy())[i] = math.log(n / totals[lang])
             if len(g) == 1 and g.isalpha():
                 scripts[script(g)][i] += n
-    allowed = {name: [i for i, n in of.items() if n > 0.001 * totals[languages[i]]]
-               for name, of in scripts.items()}
-    return LanguageModel(languages or [UNKNOWN], allowed, groups, unseen)
+    weights = list(groups.values())
+    rows = dict(zip(groups, range(len(groups))))
+    barring = {}
+    for name, of in scripts.items():
+        allowed = [i for i, n in of.items() if n > 0.001 * totals[languages[i]]]
+        if allowed:
+            barring[name] = len(weights)
+            weights.append(np.full(len(languages), -150.0))
+            weights[-1][allowed] = 0
+    return LanguageModel(languages or [UNKNOWN], rows, barring, np.array([*weights, unseen]))
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
