@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.llm.tables import labelled_sample, read_text_table
+from levelscope.session import checkpointed
 
 #: Labelled documents that the lexicon and the weights are learned from, about.
 LEARNED_DOCUMENTS = 8_000
@@ -197,7 +198,8 @@ def learn_terms(sample: DataFrame) -> Lexicon:
     once.  A term must be told from chance among all words looked at.
     """
     seen = sample.mapInArrow(_surroundings, "word string, before string, toxic int").distinct()
-    words = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    words = checkpointed(  # read three times below
+        seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
     stems = words.select(F.explode(F.array(*[F.substring("word", 1, n) for n in STEM_LETTERS]))
                          .alias("stem"), "word", "t", "c").where("word <> stem").distinct()
     stems = stems.groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"),
