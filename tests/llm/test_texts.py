@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from levelscope.llm.html_text import best_stretch, extract_main_text, main_text
-from levelscope.llm.language import language_spans, learn_languages, viterbi
+from levelscope.llm.language import LanguageModel, language_spans, letter_groups, learn_languages, viterbi
 from levelscope.llm.quality_classifier import fit_ordinal, grade_texts, learn_grades
 from levelscope.llm.toxicity import Lexicon, TermFinder, learn_toxicity, toxicity_scores
 
@@ -42,6 +42,21 @@ def test_languages_of_mixed_and_odd_texts(spark, speech, odd_texts):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_words_scored_together_equal_plain_sums():
+    weights = np.array([[-1.0, -2.0], [-3.0, -1.0], [0.0, -150.0], [-9.0, -9.0]])
+    model = LanguageModel(["one", "two"], {"a": 0, "ab": 1}, {"LATIN": 2}, weights)
+    words = ["ab", "", "12", "a-b", "ж", "ab" * 5000]
+    scores, letters = model.score(words)
+    assert letters.tolist() == [2, 0, 0, 2, 1, 10_000]
+    for word, runs, found in zip(words, [["ab"], [], [], ["a", "b"], ["ж"], ["ab" * 5000]], scores):
+        plain = np.zeros(2)
+        for run in runs:
+            plain += sum(weights[model.groups.get(g, 3)] for g in letter_groups(run))
+            plain += weights[2] if run[0] in "ab" else 0
+        assert np.allclose(found, (plain - plain.max()) / 3, rtol=1e-5), word
+    assert [len(x) for x in model.label([[], []])[0]] == [0, 0]
+
+
 def test_viterbi_equals_plain_search():
     rng = np.random.default_rng(4)
     sizes = np.array([9, 7, 7, 1, 0])
