@@ -1,9 +1,9 @@
 """Main text of web pages by the maximum-scoring stretch of blocks.
 
 A page is read as a row of text blocks, parted by block-level tags.  Words
-score by where they stand: what surrounds them (tag names, classes and ids)
-has a weight, learned from pages that mark their article, and every tag costs
-a little.  One linear scan finds the stretch of blocks with the highest total.
+score by where they stand: what surrounds them (elements' classes and ids) has
+a weight, learned from pages that mark their article, and every tag costs a
+little.  A bare tag name has none, as lists and sections stand in articles too.  One linear scan finds the stretch of blocks with the highest total.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def page_blocks(page: str) -> list[Block]:
             if out and name in INLINE:
                 close_block()
             places = () if name in INLINE else (
-                name, *(f"{name}.{w}" for x in labels for w in x.split()))
+                f"{name}.{w}" for x in labels for w in x.split())
             stack.append((name, places, out))
             if name in RAW_TEXT:
                 end = re.compile(rf"</{name}\b", re.I).search(page, at)
@@ -146,7 +146,8 @@ def learn_weights(pages: DataFrame, learned_pages: int = LEARNED_PAGES) -> dict[
     """The log-odds of standing inside the article for what surrounds words.
 
     Pages with an <article> or <main> element label themselves; about
-    ``learned_pages`` of them are used, chosen by a hash of their id.
+    ``learned_pages`` of them are used, chosen by a hash of their id.  Parts that
+    are left out anyway say nothing about the text that is chosen from.
     """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
     share = min(1.0, learned_pages / max(1, marked.count()))
@@ -157,7 +158,7 @@ def learn_weights(pages: DataFrame, learned_pages: int = LEARNED_PAGES) -> dict[
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 for b in page_blocks(page):
-                    for place in b.places:
+                    for place in () if b.left_out else b.places:
                         (inside if b.marked else outside)[place] += b.words
         places = [*(inside | outside)]
         yield pa.RecordBatch.from_pydict(

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from levelscope.llm.html_text import best_stretch, extract_main_text, main_text
+from levelscope.llm.html_text import best_stretch, extract_main_text, learn_weights, main_text
 from levelscope.llm.language import LanguageModel, language_spans, letter_groups, learn_languages, viterbi
 from levelscope.llm.quality_classifier import fit_ordinal, grade_texts, learn_grades
 from levelscope.llm.toxicity import Lexicon, TermFinder, learn_toxicity, toxicity_scores
@@ -154,6 +154,17 @@ def test_article_is_extracted(spark):
     assert [texts[i] for i in (2, 3, 4, 5)] == ["", "", "", "plain words"]
 
 
+def test_articles_in_divs_and_with_lists_are_whole(spark):
+    """The weights come from made-up pages with lists and divs only around the article."""
+    learned = """<body><nav><ul><li>Home</li></ul></nav><div class="ad">Buy this</div><div><ul><li>Top of page
+    </li></ul></div><article><p>Some words of an article.</p></article></body>"""
+    weights = learn_weights(spark.createDataFrame([(i, learned) for i in range(200)], "page_id long, html string"))
+    first, last = "one two three four five six", "seven eight nine ten eleven twelve"
+    text = f"<p>{first}</p><ul><li>{first}</li><li>{last}</li></ul><p>{last}</p>"
+    for page in (f"<body><div>{text}</div></body>", f"<body><article>{text}</article></body>"):
+        assert main_text(page, weights) == "\n".join([first, first, last, last])
+
+
 def test_best_stretch_equals_plain_search():
     rng = random.Random(9)
     for _ in range(300):
