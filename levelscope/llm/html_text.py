@@ -26,9 +26,13 @@ LEARNED_PAGES = 2_000
 TAG_COST = -0.5
 KEPT_WEIGHTS = 5_000
 
-# Elements whose text is never part of an article.
-LEFT_OUT = frozenset(("head script style noscript template form button select textarea nav header "
-                      "footer aside menu dialog iframe svg canvas object").split())
+# Elements whose text is not the page's.
+NO_TEXT = frozenset(("head script style noscript template button select textarea iframe svg canvas "
+                     "object").split())
+# Elements that are parts beside the article, unless they hold it.
+PARTS = frozenset("nav header footer aside menu dialog".split())
+# What <head> can hold; anything else ends it.
+HEAD_ELEMENTS = frozenset("base link meta noscript script style template title".split())
 # Their content is not markup.
 RAW_TEXT = ("script", "style", "textarea", "title", "noscript", "iframe")
 # Elements that do not part blocks.
@@ -37,6 +41,11 @@ INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "wbr").split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MARKED = ("article", "main")
+# Elements that are no such part, whatever their class is called.
+WHOLE = ("html", "body", *MARKED)
+#: How much better a page must score with a part that holds most of its words
+#: than without it, for the part to count as the article.
+PART_GAIN = 3
 # Words in class names and ids of page parts that are not the article.
 PART_NAMES = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
@@ -48,6 +57,15 @@ _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|"
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+@dataclass(eq=False)
+class Element:
+    name: str
+    places: tuple[str, ...]  # its features
+    part: bool  # beside the article, by its tag, class, id or role
+    words: int = 0
+    doubtful: bool = False  # a part by its name, but with most of the page's words
+
+
 @dataclass
 class Block:
     text: str
@@ -56,12 +74,39 @@ class Block:
     places: tuple[str, ...]  # features of the elements around it
     marked: bool  # inside an element that marks the article
     left_out: bool
+    doubtful: bool
+
+
+def _judge_parts(rows: list[tuple[str, int, int, tuple[Element, ...]]]) -> None:
+    """Clear ``part`` of elements that hold the article or most of the page's words.
+
+    The article is <main> and the longest <article>; shorter ones can be
+    comments or previews.  On a page that marks one, a long <footer> or <nav>
+    outside it stays a part.
+    """
+    total = 0
+    for _, words, _, around in rows:
+        if not any(e.name in NO_TEXT for e in around):
+            total += words
+            for e in around:
+                e.words += words
+    articles = {e for *_, around in rows for e in around if e.name == "article"}
+    marked = any(e.name in MARKED for *_, around in rows for e in around)
+    longest = max((e.words for e in articles), default=0)
+    for *_, around in rows:
+        held = max((i for i, e in enumerate(around) if e.name == "main"
+                    or (e.name == "article" and e.words == longest)), default=0)
+        for e in around[:held]:
+            e.part = e.part and e.name in NO_TEXT
+    for e in {e for *_, around in rows for e in around if e.part and e.name not in NO_TEXT}:
+        if 2 * e.words > total and not (marked and e.name in PARTS):
+            e.part, e.doubtful = False, True
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space and references resolved."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
+    rows: list[tuple[str, int, int, tuple[Element, ...]]] = []
+    stack: list[Element] = []
     parts: list[str] = []
     tags = at = 0
 
@@ -70,10 +115,7 @@ def page_blocks(page: str) -> list[Block]:
         words = html.unescape("".join(parts)).split()
         parts.clear()
         if words:
-            names = [n for _, features, _ in stack for n in features]
-            blocks.append(Block(" ".join(words), len(words), tags, tuple(dict.fromkeys(names)),
-                                any(name in MARKED for name, _, _ in stack),
-                                any(out for _, _, out in stack)))
+            rows.append((" ".join(words), len(words), tags, tuple(stack)))
             tags = 0
 
     while True:
@@ -91,29 +133,35 @@ def page_blocks(page: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if closing:
-            if any(n == name for n, _, _ in stack):
-                if stack[-1][2]:
+            if any(e.name == name for e in stack):
+                if stack[-1].part:
                     close_block()  # text after a part that is left out stands apart from it
-                while stack.pop()[0] != name:
+                while stack.pop().name != name:
                     pass
         elif name not in EMPTY:
+            if stack and stack[-1].name == "head" and name not in HEAD_ELEMENTS:
+                stack.pop()
             if name == "p":  # a new paragraph ends the last one, and what is open in it
                 inner = next((i for i in range(len(stack) - 1, -1, -1)
-                              if stack[i][0] not in INLINE), -1)
-                if inner >= 0 and stack[inner][0] == "p":
+                              if stack[i].name not in INLINE), -1)
+                if inner >= 0 and stack[inner].name == "p":
                     del stack[inner:]
             labels = [" ".join(found) for found in _NAME.findall(m[3])]
-            out = name in LEFT_OUT or any(PART_NAMES.search(x.strip()) for x in labels)
-            if out and name in INLINE:
+            part = name in NO_TEXT or name in PARTS or name == "form" or (
+                name not in WHOLE and any(PART_NAMES.search(x.strip()) for x in labels))
+            if part and name in INLINE:
                 close_block()
             places = () if name in INLINE else (
                 f"{name}.{w}" for x in labels for w in x.split())
-            stack.append((name, places, out))
+            stack.append(Element(name, places, part))
             if name in RAW_TEXT:
                 end = re.compile(rf"</{name}\b", re.I).search(page, at)
                 at = end.start() if end else len(page)
     close_block()
-    return blocks
+    _judge_parts(rows)
+    return [Block(text, words, tags, tuple(dict.fromkeys(p for e in around for p in e.places)),
+                  any(e.name in MARKED for e in around), any(e.part for e in around),
+                  any(e.doubtful for e in around)) for text, words, tags, around in rows]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -132,13 +180,18 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The main text of a page, a line a block; empty if there is none.
 
-    Parts that are never an article's (menus, forms, adverts, comments and so
-    on) do not count for the scan and are left out of the stretch.
+    Parts beside the article (menus, forms, adverts, comments and so on) do not
+    count for the scan and are left out of the stretch.  One that holds most of
+    the page's words is taken only if little is found without it.
     """
     blocks = [b for b in page_blocks(page or "") if not b.left_out]
     scores = [b.words * min([1.0, *(weights.get(p, 1.0) for p in b.places)]) + TAG_COST * b.tags
               for b in blocks]
     start, end = best_stretch(scores)
+    if any(b.doubtful for b in blocks):
+        rest = best_stretch([-b.words if b.doubtful else s for b, s in zip(blocks, scores)])
+        if rest[1] and PART_GAIN * sum(scores[slice(*rest)]) >= sum(scores[start:end]):
+            start, end = rest
     return "\n".join(b.text for b in blocks[start:end])
 
 

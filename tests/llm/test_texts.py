@@ -165,6 +165,19 @@ def test_articles_in_divs_and_with_lists_are_whole(spark):
         assert main_text(page, weights) == "\n".join([first, first, last, last])
 
 
+def test_parts_that_hold_the_article_are_kept():
+    """Made-up pages whose wrappers are called like parts beside an article."""
+    words = "one two three four five six seven eight nine ten"
+    text = f"<p>{words}</p><p>{words}</p>"
+    menu = "<nav><a>Home</a></nav><div class=share>Send this to all your friends</div>"
+    for page in (f'<body class="single right-sidebar">{menu}{text}</body>',
+                 f'<article class="post comments-open">{text}</article>{menu}',
+                 f"<form>{menu}<div>{text}</div></form>", f"<head><title>x</title><body>{text}",
+                 f'<div class="has-sidebar">{menu}<main>{text}</main></div>',
+                 f'<div>{text}</div><div id="comments"><p>{words}</p><p>{words}</p><p>{words}</p></div>'):
+        assert main_text(page, {}) == f"{words}\n{words}", page
+
+
 def test_best_stretch_equals_plain_search():
     rng = random.Random(9)
     for _ in range(300):
