@@ -223,7 +223,8 @@ def learn_terms(sample: DataFrame) -> Lexicon:
     begun = {s: t for s, t in begun.items() if not any(
         o != s and o.startswith(s) and begun[o] > 0.9 * t for o in begun)}
     begun = [s for s in begun if not any(s != o and s.startswith(o) for o in begun)]
-    return Lexicon([w for w in whole if not w.startswith(tuple(begun))], begun)
+    # Words that a stem begins stay, as only whole words are found misspelled.
+    return Lexicon(whole, begun)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame,

@@ -10,7 +10,7 @@ import pytest
 from levelscope.llm.html_text import best_stretch, extract_main_text, learn_weights, main_text
 from levelscope.llm.language import LanguageModel, language_spans, letter_groups, learn_languages, viterbi
 from levelscope.llm.quality_classifier import fit_ordinal, grade_texts, learn_grades
-from levelscope.llm.toxicity import Lexicon, TermFinder, learn_toxicity, toxicity_scores
+from levelscope.llm.toxicity import Lexicon, TermFinder, learn_terms, learn_toxicity, toxicity_scores
 
 SYLLABLES = {"north": "ka ri to ne su".split(), "south": "bo lum dra wen ix".split()}
 
@@ -123,6 +123,24 @@ def test_toxic_texts_are_learned_and_found(spark, odd_texts):
     assert scores[0] >= 0.7 and all(s < 0.7 for i, s in scores.items() if i)
 
 
+def insulted(spark, insults: list[str]):
+    """Texts of made-up words, every third with made-up insults."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        words = invented(rng, "south", 40)
+        for _ in range(3 * (i % 3 == 0)):
+            words.insert(rng.randrange(40), rng.choice(insults))
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    return spark.createDataFrame(rows, "text string, toxic int")
+
+
+def test_inflected_terms_are_found_misspelled(spark):
+    lexicon = learn_terms(insulted(spark, ["grumpf" + end for end in ("", "s", "er", "ing", "ish", "ette")]))
+    assert lexicon.stems == ["grump"] and lexicon.find("grumpfolo") == ("grump", 0)
+    assert lexicon.find("grmpf") == ("grumpf", 1) and lexicon.find("gruumpfing") == ("grumpfing", 1)
+
+
 def test_no_labels_leave_a_usable_model(spark, speech):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity_scores(speech, *learn_toxicity(speech, labels)).where("score >= 0.7").count() == 0
