@@ -9,10 +9,12 @@ them.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,12 @@ from pyspark.sql import functions as F
 
 from levelscope.llm.tables import labelled_sample
 
-BUCKETS = 1 << 15
+#: Buckets of word shapes, and of words, which come after them.
+SHAPE_BUCKETS, WORD_BUCKETS = 1 << 15, 1 << 17
+BUCKETS = SHAPE_BUCKETS + WORD_BUCKETS
+#: What a word counts that a text has: the same in long texts, where a share
+#: would hide a telling word.
+WORD_VALUE = 0.1
 #: Graded documents that the model is fitted on, about.
 LEARNED_DOCUMENTS = 6_000
 STEPS = 250
@@ -30,10 +37,16 @@ SHRINK = 1e-4
 #: Words and letter endings that a Python worker remembers the buckets of.
 REMEMBERED_WORDS = 600_000
 
+_EDGE = re.compile(r"^[\W_]+|[\W_]+$")
+
 
 class WordBuckets(dict):
-    """word -> bucket of its shape: ends, length and marks, which carry over to
-    words that no graded text had."""
+    """word -> buckets of its shape and of the word itself.
+
+    The shape (ends, length and marks) carries over to words that no graded text
+    had; the word, in small letters and without marks around it, tells apart
+    those of like shape.
+    """
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -41,19 +54,23 @@ class WordBuckets(dict):
         letters = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
                           for c in word[:1] + word[-3:])
         shape = word if len(word) <= 3 else f"{letters}{min(len(word), 12)}"
-        bucket = self[word] = zlib.crc32(shape.encode("utf-8", "surrogatepass")) % BUCKETS
-        return bucket
+        found = [zlib.crc32(shape.encode("utf-8", "surrogatepass")) % SHAPE_BUCKETS]
+        if plain := _EDGE.sub("", word).lower():
+            found.append(SHAPE_BUCKETS + zlib.crc32(plain.encode("utf-8", "surrogatepass")) % WORD_BUCKETS)
+        self[word] = out = tuple(found)
+        return out
 
 
 def text_features(text: str | None, buckets: WordBuckets) -> tuple[np.ndarray, np.ndarray]:
-    """(buckets, values) of a text: word shares, square-rooted, of length one;
+    """(buckets, values) of a text: shares of its shapes, square-rooted, and its words;
     one more bucket counts how much of the text repeats itself."""
     words = text.split() if text else []
     if not words:
         return np.zeros(0, np.int64), np.zeros(0)
-    found = Counter(map(buckets.__getitem__, words))
+    found = Counter(chain.from_iterable(map(buckets.__getitem__, words)))
     places = np.fromiter(found, np.int64, len(found))
     values = np.sqrt(np.fromiter(found.values(), float, len(found)) / len(words))
+    values[places >= SHAPE_BUCKETS] = WORD_VALUE
     repeats = 1 - len(set(zip(words, words[1:]))) / max(1, len(words) - 1)
     return np.append(places, BUCKETS), np.append(values, repeats)
 

@@ -148,6 +148,19 @@ def test_no_labels_leave_a_usable_model(spark, speech):
     assert grade_texts(speech, learn_grades(speech, ratings)).count() == 80
 
 
+def test_words_of_like_shape_are_told_apart(spark):
+    """Made-up reviews that differ in one long word."""
+    rng = random.Random(12)
+    rows = [(i, " ".join([*invented(rng, "south", 30), ("worthless", "excellent")[i % 2]]), i % 2)
+            for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = learn_grades(docs.drop("grade"), docs.select("doc_id", "grade"))
+    same = " ".join(invented(rng, "south", 30))
+    new = spark.createDataFrame([(0, f"{same} worthless"), (1, f"{same} excellent")], "doc_id long, text string")
+    grades = {r["doc_id"]: r["expected_grade"] for r in grade_texts(new, model).collect()}
+    assert grades[0] < 0.5 < grades[1]
+
+
 def test_ordinal_thresholds_are_ordered_and_grades_recovered():
     rng = np.random.default_rng(8)
     hidden = rng.normal(size=600)
