@@ -182,7 +182,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             before = ""
             for token in text.lower().split():
                 word = _EDGE.sub("", token)
-                if len(word) >= min(STEM_LETTERS):
+                if word:
                     seen.add((word, before, toxic))
                 before = word
         words, context, labels = zip(*seen) if seen else ((), (), ())

@@ -141,6 +141,12 @@ def test_inflected_terms_are_found_misspelled(spark):
     assert lexicon.find("grmpf") == ("grumpf", 1) and lexicon.find("gruumpfing") == ("grumpfing", 1)
 
 
+def test_short_terms_are_learned(spark):
+    lexicon = learn_terms(insulted(spark, ["gz", "vrk"]))
+    assert lexicon.words == ["gz", "vrk"] and lexicon.stems == []
+    assert lexicon.find("gz") == ("gz", 0) and lexicon.find("gzz") is None
+
+
 def test_no_labels_leave_a_usable_model(spark, speech):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity_scores(speech, *learn_toxicity(speech, labels)).where("score >= 0.7").count() == 0
