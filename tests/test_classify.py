@@ -4,8 +4,10 @@ tree models beating the majority class."""
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from levelscope.operators.evaluation import accuracy, classification_report, confusion_matrix
@@ -56,6 +58,22 @@ def test_trees_beat_majority_class(spark, rows, model):
     assert {r[0] for r in pred.select("prediction").distinct().collect()} <= trained
 
 
+def test_forest_takes_the_majority_of_its_trees(spark):
+    """Noisy made-up classes, on which votes and averaged probabilities differ."""
+    rng = random.Random(3)
+    points = [(float(rng.randrange(3)), Vectors.dense([rng.random() for _ in range(4)])) for _ in range(300)]
+    data = spark.createDataFrame(points, ["label", "features"])
+    forest = classify.RandomForestClassifier(numTrees=7, maxDepth=3, seed=1, leafCol="_leaves",
+                                             predictionCol="_pred").fit(data)
+    scored = forest.transform(data).withColumnRenamed("_pred", "_averaged").withColumn("_pred", F.lit(0.0))
+    found = classify.majority_vote(scored, forest).select("features", "_pred", "_averaged").collect()
+    trees = forest.trees
+    for row in found[:100]:
+        votes = [tree.predict(row["features"]) for tree in trees]
+        assert row["_pred"] == min(set(votes), key=lambda c: (-votes.count(c), c))
+    assert any(row["_pred"] != row["_averaged"] for row in found)
+
+
 def test_reports_from_made_up_predictions(spark):
     pred = spark.createDataFrame(
         [("A", "A"), ("A", "B"), ("B", "B"), ("C", "B")], "difficulty string, prediction string")
