@@ -3,8 +3,8 @@
 Rules compare a measure of a text with a cutoff.  Cutoffs are chosen on
 labelled documents, apart for each stratum (the language), among those for which an exact
 binomial test shows that at most a given share of good documents is rejected.
-The tests' significance is divided by their number, so that all chosen cutoffs
-keep the promise together.  A stratum with too few labels to show it keeps all
+The tests' significance is divided by their number, and the share among the rules
+that a stratum uses, so that all chosen cutoffs keep the promise together.  A stratum with too few labels to show it keeps all
 its documents.
 
 Everything runs in DataFrame expressions.
@@ -38,7 +38,7 @@ RULES = {
 }
 #: Strata that can have cutoffs, those with the most labels.
 MAX_STRATA = 1_000
-#: Share of a stratum's good documents that one rule may reject at most.
+#: Share of a stratum's good documents that its rules together may reject at most.
 MAX_FALSE_REJECTION = 0.01
 #: Bad documents that must be caught for each good one lost.
 GOOD_WORTH = 10
@@ -148,10 +148,12 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, rules: dict[str, list[f
                       risk: float = RISK) -> DataFrame:
     """(stratum, a cutoff for each rule as max_<rule>), null where a rule is off.
 
-    ``labelled`` has the measures and a boolean ``good``.  Of the cutoffs that
-    are certified to reject few good documents, the one is taken that rejects
-    the most bad ones, a good one counting as ``GOOD_WORTH`` bad ones.  The
-    number of tests is rules times cutoffs times strata.
+    ``labelled`` has the measures and a boolean ``good``.  A stratum that uses n
+    rules has cutoffs that are each certified to reject at most an n-th of
+    ``max_false_rejection``.  The number of rules and their cutoffs are those
+    that reject the most bad documents, a good one counting as ``GOOD_WORTH`` bad
+    ones.  The number of tests is rules times cutoffs times strata: for one
+    cutoff, the shares that are tried are levels of a single confidence bound.
     """
     rules = rules or RULES
     tried = [(rule, cutoff) for rule, cutoffs in rules.items() for cutoff in cutoffs]
@@ -160,15 +162,24 @@ def certified_cutoffs(labelled: DataFrame, stratum: str, rules: dict[str, list[f
         for i, (rule, cutoff) in enumerate(tried) for name, side in (("good", True), ("bad", False))]))
     tests = max(1, counts.count()) * len(tried)
 
-    def option(i: int, cutoff: float) -> Column:
-        gain = F.col(f"_bad_{i}") - GOOD_WORTH * F.col(f"_good_{i}")
-        certified = binomial_tail(F.col(f"_good_{i}"), F.col("_n"), max_false_rejection) <= risk / tests
-        return F.when((gain > 0) & certified, F.struct(gain.alias("gain"), F.lit(cutoff).alias("cutoff")))
-
     most = counts.orderBy(F.desc("_n"), stratum).limit(MAX_STRATA)
-    return most.select(stratum, *[
-        F.array_max(F.array(*[option(i, cutoff) for i, (of, cutoff) in enumerate(tried)
-                              if of == rule]))["cutoff"].alias(f"max_{rule}") for rule in rules])
+    options = most.select(stratum, "_n", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"_good_{i}").alias("good"),
+                 (F.col(f"_bad_{i}") - GOOD_WORTH * F.col(f"_good_{i}")).alias("gain"))
+        for i, (rule, cutoff) in enumerate(tried)])).alias("o")).select(stratum, "_n", "o.*").where("gain > 0")
+    # For each number of rules, the best certified cutoff of a rule, then the best rules.
+    certified = functools.reduce(DataFrame.union, [
+        options.where(binomial_tail(F.col("good"), F.col("_n"), max_false_rejection / n) <= risk / tests)
+        .select(stratum, F.lit(n).alias("n"), "rule", "gain", "cutoff") for n in range(1, len(rules) + 1)])
+    best = certified.groupBy(stratum, "n", "rule").agg(F.max(F.struct("gain", "cutoff")).alias("b")).groupBy(
+        stratum, "n").agg(F.sort_array(F.collect_list(F.struct("b.gain", "b.cutoff", "rule")), asc=False).alias("all"))
+    chosen = best.select(stratum, F.slice("all", F.lit(1), F.col("n")).alias("rules")).select(
+        stratum, F.struct(F.aggregate("rules", F.lit(0).cast("long"), lambda total, o: total + o["gain"])
+                          .alias("gain"), "rules").alias("choice"))
+    found = chosen.groupBy(F.col(stratum).alias("_stratum")).agg(F.max("choice")["rules"].alias("rules"))
+    return most.select(stratum).join(found, F.col(stratum).eqNullSafe(F.col("_stratum")), "left").select(
+        stratum, *[F.get(F.filter("rules", lambda o: o["rule"] == rule), F.lit(0))["cutoff"]
+                         .alias(f"max_{rule}") for rule in rules])
 
 
 def learn_cutoffs(stats: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

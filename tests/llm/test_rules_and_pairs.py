@@ -15,6 +15,7 @@ from levelscope.llm.preferences import format_preferences
 from levelscope.llm.quality_rules import (
     BASE_COLUMNS,
     binomial_tail,
+    certified_cutoffs,
     keep_good_documents,
     learn_cutoffs,
     text_statistics,
@@ -53,6 +54,19 @@ def test_binomial_tail_is_exact(spark):
         assert math.isclose(r["p"], exact if r["k"] < 0.01 * r["n"] else 1.0, rel_tol=1e-6)
 
 
+def test_rules_keep_the_promise_together(spark):
+    """Made-up measures: each rule rejects 0.6% (or 0.2%) of the good documents, and others than the other."""
+    def rows(lost: int):
+        i = F.col("id")
+        return spark.range(26_000).select(
+            F.lit(f"lost {lost}").alias("lang"), (i < 20_000).alias("good"),
+            ((i < lost) | (i >= 23_000)).cast("double").alias("a"),
+            (i.between(lost, 2 * lost - 1) | i.between(20_000, 22_899)).cast("double").alias("b"))
+    found = certified_cutoffs(rows(120).union(rows(40)), "lang", {"a": [0.5], "b": [0.5]})
+    cutoffs = {r["lang"]: (r["max_a"], r["max_b"]) for r in found.collect()}
+    assert cutoffs == {"lost 120": (0.5, None), "lost 40": (0.5, 0.5)}
+
+
 def test_cutoffs_need_enough_labels(spark):
     """Made-up documents: every fifth one is full of symbols and labelled bad."""
     rng = random.Random(2)
