@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from levelscope.llm.tables import hash_share, read_text_table
 from levelscope.operators.ranking import asc, number_rows
-from levelscope.session import checkpointed
+from levelscope.session import checkpointed, fresh_work_dir
 
 SHARDS = 8
 #: Turns at most.  Fewer are taken once nothing moves.
@@ -28,6 +28,15 @@ TURNS = 12
 _UNITS = 1 << 20
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.  Unlike a checkpoint, the
+    files bring along no facts derived from earlier turns, which planning would
+    spend ever more time on."""
+    path = fresh_work_dir(df.sparkSession, "sharding")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _random(turn: int, shards: int) -> Column:
     """An array of numbers from 0 to 1 that depend on the node, turn and shard."""
     return F.array(*[F.pmod(F.xxhash64("links", F.lit(turn), F.lit(s)), F.lit(_UNITS)) / _UNITS
@@ -44,7 +53,7 @@ def _neighbours(nodes: DataFrame, shards: int) -> DataFrame:
     link with the node, its own left out."""
     ends = nodes.select("links", "held", F.explode("links").alias("link"))
     # Links that no other node has need no join.
-    around = checkpointed(ends.groupBy("link").agg(_sums("held", shards).alias("around"),
+    around = _stored(ends.groupBy("link").agg(_sums("held", shards).alias("around"),
                                                    F.count("*").alias("nodes")).where("nodes > 1"))
     others = F.transform("around", lambda n, s: n - F.col("held")[s])
     near = (ends.join(around, "link").select("links", others.alias("others"))
@@ -93,7 +102,7 @@ def propagate(nodes: DataFrame, capacity: int, shards: int, turns: int = TURNS)
         drawn = near.withColumn("pull", pull).withColumn(
             "best", F.array_max(F.transform("pull", lambda p, s: F.when(
                 is_open[s], F.struct(p.alias("pull"), s.alias("shard"))))))
-        drawn = checkpointed(drawn.select("links", "held", F.col("best.shard").alias("goal"), F.transform(
+        drawn = _stored(drawn.select("links", "held", F.col("best.shard").alias("goal"), F.transform(
             "held", lambda own, s: F.when(F.col("pull")[s] < F.col("best.pull"), own)
             .otherwise(0)).alias("leaving")))
         flows = {r["goal"]: r["leaving"] for r in drawn.where("goal is not null").groupBy("goal").agg(
@@ -109,7 +118,7 @@ def propagate(nodes: DataFrame, capacity: int, shards: int, turns: int = TURNS)
         moved = drawn.where("goal is not null").withColumn("tie", _random(-1 - turn, shards)).withColumn(
             "moving", F.zip_with("leaving", moving, lambda a, b: F.least(a, b)))
         arriving = F.aggregate("moving", nothing, lambda a, b: a + b)
-        nodes = checkpointed(moved.withColumn("arriving", arriving).select("links", F.transform(
+        nodes = _stored(moved.withColumn("arriving", arriving).select("links", F.transform(
             "held", lambda own, s: own - F.col("moving")[s] + F.when(
                 s == F.col("goal"), F.col("arriving")).otherwise(0)).alias("held"))
             .union(drawn.where("goal is null").select("links", "held")))
