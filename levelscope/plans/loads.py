@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from levelscope.session import checkpointed, fresh_work_dir
 from levelscope.sources.catalog import read_table, table_path
-from levelscope.streaming.arrival import TARGET_SCHEMA, loaded_table, start_arrival_load
+from levelscope.streaming.arrival import TARGET_SCHEMA, load_arrivals
 from levelscope.sources.landed import (
     MODEL_FIELD_NAMES,
     error_rows,
@@ -73,13 +73,11 @@ def run_bulk_copy(lines: DataFrame, table_path: str) -> DataFrame:
 
 
 def load_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming load of the landed lines: each file appended once, in
-    arrival order, with progress kept in a checkpoint below the session's
-    shared checkpoint folder.  Returns the target table once every arrival
-    available now has been processed."""
+    """Load the landed lines as a stream and append each good file once to a new
+    warehouse model table.  Returns the table once every arrival available now has
+    been decided; the stream's progress and the ledger of decisions stay below the
+    session's shared checkpoint folder."""
     work = fresh_work_dir(spark, "load-on-arrival")
     # A pattern matches the table both as one file and as a folder of part files.
     landing = table_path(base_dir, "landed_lines")
-    query = start_arrival_load(spark, f"{landing[:-1]}[{landing[-1]}]", work)
-    query.awaitTermination()
-    return loaded_table(spark, work)
+    return load_arrivals(spark, f"{landing[:-1]}[{landing[-1]}]", work, os.path.join(work, "model_table"))

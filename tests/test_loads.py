@@ -19,10 +19,14 @@ from levelscope.sources.landed import (
     parsed_lines,
     text_rows,
 )
+from levelscope.streaming import arrival
 from levelscope.streaming.arrival import (
+    commit_deliveries,
+    create_load,
     delivery_status,
-    load_batch,
+    load_arrivals,
     loaded_table,
+    stage_batch,
     start_arrival_load,
 )
 
@@ -128,48 +132,104 @@ def _write_landing(spark, folder, rows, name):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
+def _folders() -> tuple[str, str]:
+    scratch = tempfile.mkdtemp(prefix="arrival-")
+    return os.path.join(scratch, "work"), os.path.join(scratch, "table")
+
+
 def test_streaming_load_survives_restarts(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
-    work = tempfile.mkdtemp(prefix="arrival-")
+    work, table = _folders()
     first = [r for r in made_up_lines() if r[1] < T0 + dt.timedelta(days=1)]
     later = [r for r in made_up_lines() if r[1] >= T0 + dt.timedelta(days=1)]
     # a re-landed name with different content must add nothing
     later += [(n, at, no, t.replace("Made Up", "Changed")) for n, at, no, t in
               file_lines("d/run-1/part-0.csv", T0 + dt.timedelta(days=2), [good(1)])]
     _write_landing(spark, landing, first, "a")
-    start_arrival_load(spark, os.path.join(landing, "*"), work,
-                       max_files_per_trigger=1).awaitTermination()
-    after_first = sorted(r["id"] for r in loaded_table(spark, work).collect())
+    rows = load_arrivals(spark, os.path.join(landing, "*"), work, table, max_files_per_trigger=1)
+    after_first = sorted(r["id"] for r in rows.collect())
     # every file is its own load here: only files with a failing value stay out
     assert after_first == [1, 2, 3, 4, 5, 8]
     _write_landing(spark, landing, later, "b")
-    start_arrival_load(spark, os.path.join(landing, "*"), work).awaitTermination()
-    start_arrival_load(spark, os.path.join(landing, "*"), work).awaitTermination()
-    table = loaded_table(spark, work).collect()
-    assert sorted(r["id"] for r in table) == after_first
-    assert all("Changed" not in (r["galaxy_name"] or "") for r in table)
+    load_arrivals(spark, os.path.join(landing, "*"), work, table)
+    rows = load_arrivals(spark, os.path.join(landing, "*"), work, table).collect()
+    assert sorted(r["id"] for r in rows) == after_first
+    assert all("Changed" not in (r["galaxy_name"] or "") for r in rows)
+
+
+def _stage(spark, work, batch_id, *files):
+    stage_batch(spark.createDataFrame([r for f in files for r in f], SCHEMA), batch_id, work)
+
+
+def _ids(spark, table):
+    return sorted(r["id"] for r in loaded_table(spark, table).collect())
 
 
 def test_rerun_of_a_batch_adds_nothing(spark):
-    work = tempfile.mkdtemp(prefix="batch-")
-    batch = spark.createDataFrame(file_lines("d/run-9/part-0.csv", T0, [good(1), good(2)]),
-                                  SCHEMA)
-    load_batch(batch, 0, work)
-    load_batch(batch, 0, work)
-    assert loaded_table(spark, work).count() == 2
+    work, table = _folders()
+    create_load(spark, work, table)
+    for _ in range(2):
+        _stage(spark, work, 0, file_lines("d/run-9/part-0.csv", T0, [good(1), good(2)]))
+    commit_deliveries(spark, work, table)
+    commit_deliveries(spark, work, table)
+    assert _ids(spark, table) == [1, 2]
 
 
 def test_delivery_split_over_batches_loads_whole_or_not_at_all(spark):
-    work = tempfile.mkdtemp(prefix="split-")
+    work, table = _folders()
+    create_load(spark, work, table)
     whole = file_lines("d/run-9/part-0.csv", T0, [good(1), good(2), good(3)])
     broken = file_lines("d/run-9/part-1.csv", T0, [good(4), good(5, hits="??")])
-    load_batch(spark.createDataFrame(whole[:2] + broken[:2], SCHEMA), 0, work)
-    load_batch(spark.createDataFrame(whole[2:] + broken[2:], SCHEMA), 1, work)
-    assert sorted(r["id"] for r in loaded_table(spark, work).collect()) == [1, 2, 3]
+    _stage(spark, work, 0, whole[:2], broken[:2])
+    _stage(spark, work, 1, whole[2:], broken[2:])
+    commit_deliveries(spark, work, table)
+    assert _ids(spark, table) == [1, 2, 3]
     assert {r["file_name"][-5]: r["status"] for r in delivery_status(spark, work).collect()} == {
         "0": "loaded", "1": "failed"}
 
 
+def test_loaded_rows_never_leave_the_table(spark):
+    """Made-up deliveries that come after their file name was decided: an earlier
+    arrival time, a line that fails, and an empty file that fills later."""
+    work, table = _folders()
+    create_load(spark, work, table)
+    _stage(spark, work, 0, file_lines("d/a.csv", T0, [good(1), good(2)]), file_lines("d/b.csv", T0, []))
+    commit_deliveries(spark, work, table)
+    before = sorted(os.listdir(os.path.join(table, "load_id=0")))
+    _stage(spark, work, 1, file_lines("d/a.csv", T0 - dt.timedelta(days=3), [good(7)]))
+    _stage(spark, work, 2, file_lines("d/a.csv", T0, [good(9, hits="??")]),
+           file_lines("d/b.csv", T0 + dt.timedelta(days=1), [good(8)]), file_lines("d/c.csv", T0, [good(3)]))
+    commit_deliveries(spark, work, table)
+    assert _ids(spark, table) == [1, 2, 3]
+    assert sorted(os.listdir(os.path.join(table, "load_id=0"))) == before
+    assert sorted(r["status"] for r in delivery_status(spark, work).collect()) == [
+        "loaded", "loaded", "loaded", "repeat", "repeat", "repeat"]
+
+
+def test_interrupted_commit_is_finished(spark, monkeypatch):
+    work, table = _folders()
+    create_load(spark, work, table)
+    _stage(spark, work, 0, file_lines("d/a.csv", T0, [good(1)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(arrival, "_apply", lambda *_: (_ for _ in ()).throw(OSError("made-up failure")))
+        with pytest.raises(OSError):
+            commit_deliveries(spark, work, table)
+    assert _ids(spark, table) == []
+    _stage(spark, work, 1, file_lines("d/a.csv", T0, [good(5)]), file_lines("d/b.csv", T0, [good(2)]))
+    commit_deliveries(spark, work, table)
+    assert _ids(spark, table) == [1, 2]
+
+
+def test_running_stream_commits_each_batch(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work, table = _folders()
+    for i in range(3):
+        _write_landing(spark, landing, file_lines(f"d/{i}.csv", T0, [good(i)]), str(i))
+    start_arrival_load(spark, os.path.join(landing, "*"), work, table, max_files_per_trigger=1,
+                       commit_batches=True).awaitTermination()
+    assert _ids(spark, table) == [0, 1, 2]
+
+
 def test_table_of_part_files_streams_like_one_file(spark):
     rows = made_up_lines()
     found = []
