@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 
 from levelscope.session import checkpointed, spread
 
+#: Distances are counted in units of 1e-9, so that rounding errors break no tie.
+UNITS = 1e9
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,7 +47,7 @@ def _bin(c: Column, edges: list[float]) -> Column:
 
 
 def _nearest(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("_qid").orderBy("_d2", "_tid")
+    w = Window.partitionBy("_qid").orderBy("_d", "_tid")
     return cands.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
 
 
@@ -63,14 +66,13 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
                        max_bins: int = 256, weights: list[float] | None = None,
                        approx_reach: float = 0.75) -> DataFrame:
     """The ``k`` nearest ``train`` rows of every ``test`` row by Euclidean
-    distance over ``features``: (_qid, _tid, _tlab, _d2, _rn) with the keys of
-    both rows, the neighbour's label, the squared distance and the neighbour's
-    place, 1 being nearest.
+    distance over ``features``: (_qid, _tid, _tlab, _d, _rn) with the keys of
+    both rows, the neighbour's label, the distance in units of 1e-9 and the
+    neighbour's place, 1 being nearest.
 
     ``weights`` scales each feature's difference, so the distance over
-    standardised features is ``sum(((x_q - x_t) / sd) ** 2)`` on the raw
-    values.  Working on raw differences keeps mathematically equal distances
-    bit-for-bit equal, so exact ties reach the key tie-break.
+    standardised features is that of the raw values with weights ``1 / sd``.
+    Distances of the same count of units are equal, and the smaller key wins.
 
     Inputs should be cheap to recompute (checkpointed or read from storage):
     the search runs a few small actions to size its grid.
@@ -108,14 +110,15 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
                             *[F.col(f).cast("double").alias(q) for f, q in zip(features, qcols)]))
     te = te.withColumns({f"_qc{j}": _bin(F.col(qcols[i]), edges[j])
                          for j, i in enumerate(dims)})
-    d2 = sum((((F.col(q) - F.col(t)) * F.lit(w)) ** 2
-              for q, t, w in zip(qcols, tcols, w_f) if w != 0), F.lit(0.0))
+    # Products and floor are many times as fast as pow and round.
+    apart = [(F.col(q) - F.col(t)) * F.lit(w) for q, t, w in zip(qcols, tcols, w_f) if w != 0]
+    distance = F.floor(F.sqrt(sum((a * a for a in apart), F.lit(0.0))) * UNITS + 0.5)
 
     def candidates(points: DataFrame, lo: list[Column], hi: list[Column]) -> DataFrame:
         ex = points
         for j in range(len(dims)):
             ex = ex.withColumn(f"_c{j}", F.explode(F.sequence(lo[j], hi[j])))
-        return ex.join(tr, [f"_c{j}" for j in range(len(dims))]).withColumn("_d2", d2)
+        return ex.join(tr, [f"_c{j}" for j in range(len(dims))]).withColumn("_d", distance)
 
     # 3. upper bounds of the k-th distance, widening the search where needed
     pending = te
@@ -129,7 +132,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
         # bounds are checkpointed: the pending check and the final search
         # both read them, and recomputing a round repeats its join
         stats = checkpointed(near.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.max("_d2").alias("_bound")))
+                                                      F.max("_d").alias("_bound")))
         need = min(k, n_train)
         done = stats.filter(F.col("_n") >= need) if not covers_all else stats
         bounds.append(done.select("_qid", "_bound"))
@@ -150,7 +153,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
     #    smaller than the first round's box), then the k nearest
     factor = 1.0 if exact else approx_reach
     q = te.join(bound, "_qid")
-    reach = F.sqrt(F.col("_bound")) * (factor * (1 + 1e-9)) + F.lit(1e-12)
+    reach = (F.col("_bound") + 1) / UNITS * factor
     lo = [_bin(F.col(qcols[i]) - reach / (w_f[i] or 1.0), edges[j]) for j, i in enumerate(dims)]
     hi = [_bin(F.col(qcols[i]) + reach / (w_f[i] or 1.0), edges[j]) for j, i in enumerate(dims)]
     if not exact:
@@ -158,7 +161,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
               for j, l in enumerate(lo)]
         hi = [F.greatest(h, F.least(F.lit(ncell[j]), F.col(f"_qc{j}") + start_radius))
               for j, h in enumerate(hi)]
-    cands = candidates(q, lo, hi).filter(F.col("_d2") <= F.col("_bound") * (1 + 1e-9))
+    cands = candidates(q, lo, hi).filter(F.col("_d") <= F.col("_bound"))
     return _nearest(cands, k)
 
 

@@ -11,12 +11,10 @@ split or a search do not recompute the whole feature job.
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,7 +209,7 @@ s AS ({_split_sql(rows_sql)}),
 tr AS (SELECT z.* FROM z JOIN s USING (id) WHERE s.split = 'train'),
 te AS (SELECT z.* FROM z JOIN s USING (id) WHERE s.split = 'test'),
 d AS (SELECT te.id, tr.id AS tid, tr.difficulty AS lab, {d2} AS d2 FROM te, tr, w),
-nn AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY id ORDER BY d2, tid) <= 8),
+nn AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY id ORDER BY floor(sqrt(d2) * 1e9 + 0.5), tid) <= 8),
 v AS (SELECT id, lab, count(*) AS c FROM nn GROUP BY id, lab),
 p AS (SELECT id, lab FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY c DESC, lab) = 1)
 SELECT te.id, te.difficulty, p.lab AS prediction FROM te JOIN p ON p.id = te.id
@@ -260,23 +258,6 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support),
 # ------------------------------------------------------------- tree models
 
 
-def majority_vote(scored: DataFrame, forest) -> DataFrame:
-    """``scored`` with ``_pred`` as the class that most trees of ``forest`` predict,
-    the smaller index of equals.  ``_leaves`` has the leaf reached in each tree.
-
-    Leaves are numbered from left to right, as a tree's description lists them.
-    """
-    classes = [[int(float(c)) for c in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-               for tree in forest.trees]
-    table = scored.sparkSession.createDataFrame([(classes,)], "_classes array<array<int>>")
-    votes = F.zip_with(vector_to_array("_leaves"), "_classes", lambda leaf, of: F.get(of, leaf.cast("int")))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(forest.numClasses - 1)),
-                         lambda c: F.size(F.filter("_votes", lambda v: v == c)))
-    counted = scored.crossJoin(F.broadcast(table)).withColumn("_votes", votes).withColumn("_counts", counts)
-    return counted.withColumn("_pred", (F.array_position("_counts", F.array_max("_counts")) - 1)
-                              .cast("double")).drop("_classes", "_votes", "_counts")
-
-
 def _fit_predict(rows: DataFrame, estimator, features: list[str] = FEATURES) -> DataFrame:
     train = spread(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
@@ -284,16 +265,11 @@ def _fit_predict(rows: DataFrame, estimator, features: list[str] = FEATURES) ->
     indexer = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     estimator = estimator.setFeaturesCol("_features").setLabelCol("_label") \
-        .setPredictionCol("_pred").setRawPredictionCol("_raw").setProbabilityCol("_prob") \
-        .setLeafCol("_leaves")
+        .setPredictionCol("_pred").setRawPredictionCol("_raw").setProbabilityCol("_prob")
     fitted = Pipeline(stages=[indexer, assembler, estimator]).fit(train)
     labels = fitted.stages[0].labels
     back = IndexToString(inputCol="_pred", outputCol="prediction", labels=labels)
-    scored = fitted.transform(test)
-    if isinstance(estimator, RandomForestClassifier):
-        scored = majority_vote(scored, fitted.stages[-1])
-    scored = back.transform(scored)
-    return scored.select("id", LABEL, "prediction")
+    return back.transform(fitted.transform(test)).select("id", LABEL, "prediction")
 
 
 def tree_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,8 +289,8 @@ def _tree(seed: int) -> DecisionTreeClassifier:
 def random_forest_difficulty(spark: SparkSession, base_dir: str, seed: int = 42,
                              trees: int = 300, max_depth: int = 8) -> DataFrame:
     """Difficulty predicted by a 300-tree random forest, bootstrap samples and
-    square-root feature subsets per split, combined by the trees' majority
-    vote.  Depth 8 scores as well as depth 10 or 12 on these
+    square-root feature subsets per split: the class of the highest probability,
+    averaged over the trees' leaves.  Depth 8 scores as well as depth 10 or 12 on these
     features at a fraction of the cost (training cost grows with rows x
     trees x nodes)."""
     forest = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt",

@@ -58,20 +58,28 @@ def test_trees_beat_majority_class(spark, rows, model):
     assert {r[0] for r in pred.select("prediction").distinct().collect()} <= trained
 
 
-def test_forest_takes_the_majority_of_its_trees(spark):
-    """Noisy made-up classes, on which votes and averaged probabilities differ."""
+def test_forest_averages_the_shares_of_its_leaves(spark, monkeypatch):
+    """Noisy made-up classes, on which averaged shares and the trees' votes differ."""
     rng = random.Random(3)
-    points = [(float(rng.randrange(3)), Vectors.dense([rng.random() for _ in range(4)])) for _ in range(300)]
-    data = spark.createDataFrame(points, ["label", "features"])
-    forest = classify.RandomForestClassifier(numTrees=7, maxDepth=3, seed=1, leafCol="_leaves",
-                                             predictionCol="_pred").fit(data)
-    scored = forest.transform(data).withColumnRenamed("_pred", "_averaged").withColumn("_pred", F.lit(0.0))
-    found = classify.majority_vote(scored, forest).select("features", "_pred", "_averaged").collect()
-    trees = forest.trees
-    for row in found[:100]:
-        votes = [tree.predict(row["features"]) for tree in trees]
-        assert row["_pred"] == min(set(votes), key=lambda c: (-votes.count(c), c))
-    assert any(row["_pred"] != row["_averaged"] for row in found)
+    rows = spark.createDataFrame(
+        [(i, *[rng.random() for _ in classify.FEATURES], "ABC"[rng.randrange(3)], "train" if i % 3 else "test")
+         for i in range(450)], ["id", *classify.FEATURES, "difficulty", "split"])
+    monkeypatch.setattr(classify, "tree_rows", lambda *_: rows)
+    found = {r["id"]: r["prediction"] for r in classify.random_forest_difficulty(
+        spark, "", trees=7, max_depth=3).collect()}
+    forests = []
+    fit = classify.Pipeline.fit
+    monkeypatch.setattr(classify.Pipeline, "fit", lambda self, *a: forests.append(fit(self, *a)) or forests[-1])
+    classify.random_forest_difficulty(spark, "", trees=7, max_depth=3)
+    labels, trees = forests[0].stages[0].labels, forests[0].stages[-1].trees
+    voted = 0
+    for r in rows.filter("split = 'test'").collect():
+        point = Vectors.dense([r[f] for f in classify.FEATURES])
+        shares = [tree.predictProbability(point).toArray() for tree in trees]
+        assert found[r["id"]] == labels[int(sum(shares).argmax())]
+        votes = [int(s.argmax()) for s in shares]
+        voted += found[r["id"]] != labels[min(set(votes), key=lambda c: (-votes.count(c), c))]
+    assert len(found) == 150 and voted
 
 
 def test_reports_from_made_up_predictions(spark):

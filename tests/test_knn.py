@@ -17,7 +17,7 @@ def brute_force(train, test, k, weights):
     out = {}
     for qid, qlab, *q in test:
         dists = sorted(
-            (sum(((a - b) * w) ** 2 for a, b, w in zip(q, t, weights)), tid, tlab)
+            (round(sum(((a - b) * w) ** 2 for a, b, w in zip(q, t, weights)) ** 0.5, 9), tid, tlab)
             for tid, tlab, *t in train)
         votes = Counter(lab for _, _, lab in dists[:k])
         top = max(votes.values())
@@ -96,3 +96,12 @@ def test_constant_features_give_the_smallest_keys_vote(spark):
                        spark.createDataFrame([(99, "B", 1.0, 1.0, 1.0, 1.0)], schema),
                        FEATURES, k=8, weights=[0.0] * 4).collect()
     assert [(r["id"], r["prediction"]) for r in got] == [(99, "A")]
+
+
+def test_distances_equal_but_for_rounding_go_to_the_smaller_key(spark):
+    """Made-up thirds: both rows are 1/3 away, though not in floating point."""
+    schema = "id long, difficulty string, x double, y double, z double, w double"
+    train = spark.createDataFrame([(1, "A", 4 / 3, 0.0, 0.0, 0.0), (2, "B", 2 / 3, 0.0, 0.0, 0.0)], schema)
+    for at in (1.0, 1.0 + 1e-11, 1.0 - 1e-11):
+        got = knn_classify(train, spark.createDataFrame([(9, "B", at, 0.0, 0.0, 0.0)], schema), FEATURES, k=1)
+        assert [r["prediction"] for r in got.collect()] == ["A"]
