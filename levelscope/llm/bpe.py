@@ -98,12 +98,13 @@ class WordSplitter:
 class RememberedWords(dict):
     """word -> its ids as little-endian bytes, computed when first asked for."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, limit: int = REMEMBERED_WORDS):
         super().__init__()
         self.encode = encode
+        self.limit = limit
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.limit:
             self.clear()
         if not word[-1].isalnum() and word[-2:-1].isalpha():
             # Pieces always part between a letter and the mark that follows it.

@@ -38,6 +38,8 @@ MASK_DELTA = 0xA282EAD8
 INDEX_ENTRY = np.dtype([("offset", "<u8"), ("doc_id", "<i8"), ("has_id", "u1"),
                         ("first_token", "<u8"), ("n_tokens", "<u8")])
 END_ID = 1
+#: Words whose ids a Python worker remembers, about 200 MB.
+KNOWN_WORDS = 1_200_000
 
 
 def masked_checksum(data: bytes) -> int:
@@ -66,27 +68,50 @@ def unframe(file, offset: int) -> bytes:
 
 
 class LibraryEncoder:
-    """The tokenizers library's ids, asked for once per distinct word."""
+    """The tokenizers library's ids, asked for once per distinct word.
+
+    A text's new words go to the library together.  Words of letters alone end
+    with a word-end token each, so their ids can be told apart again.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
+        vocabulary = tokenizer.get_vocab()
         self.id_type = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         tokenizer.encode_special_tokens = True  # the splitter has taken them out
         self.splitter = WordSplitter(special)
-        self.words = RememberedWords(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, self.id_type).tobytes())
+
+        def encode(text: str) -> np.ndarray:
+            return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+        self.encode_plain = encode
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = tokenizer.model.end_of_word_suffix or ""
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.words = RememberedWords(lambda word: encode(word).tobytes(), KNOWN_WORDS)
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, each of letters alone."""
+        ids = self.encode_plain(" ".join(words))
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+        if len(ends) == len(words):  # otherwise each is looked up on its own
+            data = ids.tobytes()
+            self.words.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)]))
 
     def encode(self, text: str | None) -> bytes:
         out = []
         for special, plain in self.splitter.parts(text or ""):
             if special is not None:
                 out.append(np.array([special], self.id_type).tobytes())
-            else:
-                out += map(self.words.__getitem__, self.splitter.words(plain))
+                continue
+            words = self.splitter.words(plain)
+            new = [w for w in set(words) if w not in self.words and w.isalpha()]
+            if len(new) > 1:
+                self.learn(new)
+            out += map(self.words.__getitem__, words)
         return b"".join(out)
 
 
