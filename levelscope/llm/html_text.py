@@ -46,17 +46,34 @@ WHOLE = ("html", "body", *MARKED)
 #: How much better a page must score with a part that holds most of its words
 #: than without it, for the part to count as the article.
 PART_GAIN = 3
-# Words in class names and ids of page parts that are not the article.
+# What class names and ids call page parts that are not the article ...
 PART_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
     r"menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget)(?:$|[-_\s])", re.I)
-
+    r"subscribe|widget)", re.I)
+# ... and the words that such a name can hold beside it.  With any other word, as in
+# "related-work", it is a name of its own.
+BESIDE_NAMES = re.compile(
+    r"(?:\d*|area|articles|bar|block|bottom|box|buttons?|container|content|form|global|header|icons|"
+    r"inner|items?|left|links?|list|main|media|message|overlay|page|panel|posts?|primary|right|"
+    r"secondary|section|site|slot|stories|text|thread|top|unit|wrap|wrapper)", re.I)
+
+# A quote begins a value only after "="; one that is never closed is a letter like others.
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|"
-                  r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+                  r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|$)", re.S)
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def names_a_part(label: str) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    for name in label.split():
+        words = re.split(r"[-_]+", name)
+        if any(map(PART_NAMES.fullmatch, words)) and all(
+                PART_NAMES.fullmatch(w) or BESIDE_NAMES.fullmatch(w) for w in words):
+            return True
+    return False
+
+
 @dataclass(eq=False)
 class Element:
     name: str
@@ -147,8 +164,10 @@ def page_blocks(page: str) -> list[Block]:
                 if inner >= 0 and stack[inner].name == "p":
                     del stack[inner:]
             labels = [" ".join(found) for found in _NAME.findall(m[3])]
-            part = name in NO_TEXT or name in PARTS or name == "form" or (
-                name not in WHOLE and any(PART_NAMES.search(x.strip()) for x in labels))
+            # An article's own header holds its headline.
+            own = name == "header" and any(e.name in MARKED for e in stack)
+            part = name in NO_TEXT or (name in PARTS and not own) or name == "form" or (
+                name not in WHOLE and any(map(names_a_part, labels)))
             if part and name in INLINE:
                 close_block()
             places = () if name in INLINE else (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -222,3 +223,24 @@ def test_best_stretch_equals_plain_search():
         start, end = best_stretch(scores)
         assert sum(scores[start:end]) == max([0, *(sum(scores[a:b]) for a in range(len(scores))
                                                     for b in range(a + 1, len(scores) + 1))])
+
+
+@pytest.mark.parametrize("page, text", [
+    # Made-up pages: names that only contain a part's name, stray quotes, an article's own header.
+    ('<article><p>One two.</p><section id="related-work"><p>Three four five.</p></section>'
+     '<div class="social-history"><p>Six seven eight.</p></div></article>', "One two.\nThree four five.\nSix seven eight."),
+    ("<article><p title=don't>One two.</p><p>It's three.</p></article>", "One two.\nIt's three."),
+    ("<article><header><h1>A headline</h1></header><p>One two three.</p></article>",
+     "A headline\nOne two three."),
+    ('<article><p>One <a href="x>link</a> two three.</p></article>', "One link two three."),
+    ('<article><p>One two three.</p><div class="related-posts"><p>Other</p></div></article>', "One two three."),
+])
+def test_text_is_not_lost(page, text):
+    assert main_text(page, {}) == text
+
+
+@pytest.mark.parametrize("page", ["a <b " * 200_000 + '="', '<p a="' * 170_000, "<p a='x' b=\"y>" * 70_000])
+def test_damaged_pages_take_linear_time(page):
+    start = time.process_time()
+    main_text(page, {})
+    assert time.process_time() - start < 5  # a tenth of a second; minutes if it were quadratic
