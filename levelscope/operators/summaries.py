@@ -9,11 +9,14 @@ before any per-group work.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levelscope.operators.items import null_safe_join
+from levelscope.session import checkpointed
 
 
 def grid_points(start: float, stop: float, step: float) -> list[float]:
@@ -48,12 +51,52 @@ def kernel_density(df: DataFrame, groups: list[str], value: str, grid: list[floa
                     .alias(out)))
 
 
+def exact_percentiles(counted: DataFrame, groups: list[str], probs: list[float],
+                      bins: int = 1024) -> DataFrame:
+    """(groups, n, _q): exact percentiles of ``counted`` (groups, _v, _c), where
+    a row says that a group holds the value ``_v`` ``_c`` times.
+
+    A percentile lies at position ``p * (n - 1)``, between two values if that is
+    no whole number.  Each turn cuts the ranges of values that hold a wanted
+    position into ``bins`` and keeps only the bins that hold one, until every
+    range is a single value.  So a turn's aggregate has at most ``bins`` rows a
+    range, however many distinct values a group has.
+    """
+    places = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    wanted = [side(place).cast("long") for place in places for side in (F.floor, F.ceil)]
+    ranges = counted.groupBy(*groups).agg(
+        F.sum("_c").alias("n"), F.min("_v").alias("_low"), F.max("_v").alias("_high")).withColumn(
+        "_start", F.lit(0).cast("long"))
+    ranges = checkpointed(ranges.withColumn("_end", F.col("n")))
+    while not ranges.where("_low < _high").isEmpty():
+        held = null_safe_join(counted, ranges, groups).where("_v between _low and _high")
+        v, low, high = (F.col(c).cast("double") for c in ("_v", "_low", "_high"))
+        # The highest value is never in the lowest one's bin, so every turn cuts.
+        place = F.floor(F.try_divide(v - low, high - low) * (bins - 1))
+        binned = held.withColumn("_bin", F.when(F.col("_v") == F.col("_high"), bins - 1).otherwise(
+            F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 2))))
+        sizes = binned.groupBy(*groups, "n", "_start", "_bin").agg(
+            F.sum("_c").alias("_size"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+        up_to = F.sum("_size").over(Window.partitionBy(*groups, "_start").orderBy("_bin"))
+        sizes = sizes.withColumn("_end", F.col("_start") + up_to)
+        sizes = sizes.withColumn("_start", F.col("_end") - F.col("_size")).drop("_bin", "_size")
+        ranges = checkpointed(sizes.where(reduce(
+            or_, [(at >= F.col("_start")) & (at < F.col("_end")) for at in wanted])))
+
+    def value_at(at: Column) -> Column:
+        return F.max(F.when((at >= F.col("_start")) & (at < F.col("_end")), F.col("_low"))).cast("double")
+    found = ranges.groupBy(*groups, "n").agg(
+        *[value_at(at).alias(f"_at{i}") for i, at in enumerate(wanted)])
+    return found.select(*groups, "n", F.array(*[
+        F.col(f"_at{2 * i}") + (F.col(f"_at{2 * i + 1}") - F.col(f"_at{2 * i}")) * (place - F.floor(place))
+        for i, place in enumerate(places)]).alias("_q"))
+
+
 def box_stats(df: DataFrame, groups: list[str], value: str, exact: bool = True,
               accuracy: int = 10_000) -> DataFrame:
     """Quartiles, whiskers and outlier count per group.
 
-    Exact quartiles interpolate linearly at position ``p * (n - 1)`` over
-    pre-aggregated (value, count) rows.  Approximate quartiles use
+    Exact quartiles come from ``exact_percentiles``.  Approximate quartiles use
     ``percentile_approx`` with rank error about ``n / accuracy``.  Whiskers are
     the furthest values within 1.5 IQR of the box.
     """
@@ -61,9 +104,8 @@ def box_stats(df: DataFrame, groups: list[str], value: str, exact: bool = True,
     distinct = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     probs = [0.25, 0.5, 0.75]
     if exact:
-        q = distinct.groupBy(*groups).agg(
-            F.sum("_c").alias("n"),
-            F.percentile(F.col("_v"), probs, F.col("_c")).alias("_q"))
+        distinct = checkpointed(distinct)
+        q = exact_percentiles(distinct, groups, probs)
     else:
         q = vals.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("n"),
