@@ -107,20 +107,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str],
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def delete_with_links(dim: DataFrame, dim_key: str, bridge: DataFrame, bridge_item: str,
-                      keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove items listed in ``keys`` (one column named ``dim_key``) and their links."""
-    kept_dim = dim.join(keys, dim_key, "left_anti")
-    kept_bridge = bridge.join(keys.withColumnRenamed(dim_key, bridge_item), bridge_item,
-                              "left_anti")
-    return kept_dim, kept_bridge
-
-
 def update_by_key(df: DataFrame, patches: DataFrame, key: str, col: str) -> DataFrame:
     """Set ``col`` from ``patches`` (columns ``key``, ``col``) where ``key``
-    matches; unmatched patches change nothing.  Patch keys must be unique."""
-    p = patches.select(F.col(key), F.col(col).alias("_patch"), F.lit(True).alias("_hit"))
-    out = df.join(F.broadcast(p), key, "left")
+    matches; unmatched patches change nothing.  A key with more than one patch
+    is an error."""
+    patch = F.when(F.count(F.lit(1)) == 1, F.first(col)).otherwise(
+        F.raise_error(F.lit(f"more than one patch for the same {key}")).cast(patches.schema[col].dataType))
+    p = patches.groupBy(key).agg(patch.alias("_patch"), F.lit(True).alias("_hit"))
+    out = df.join(p, key, "left")
     return (out.withColumn(col, F.when(F.col("_hit"), F.col("_patch").cast(
         df.schema[col].dataType)).otherwise(F.col(col)))
             .drop("_patch", "_hit").select(*df.columns))

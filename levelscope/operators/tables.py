@@ -1,6 +1,6 @@
 """Table changes as new DataFrames: appended rows with generated keys and
 added columns.  (Parquet tables accept no UPDATE or DELETE; see
-``operators.items.update_by_key`` and ``delete_with_links`` for those.)"""
+``operators.items.update_by_key`` and ``operators.keyed_table`` for those.)"""
 
 from __future__ import annotations
 
