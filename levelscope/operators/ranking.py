@@ -2,18 +2,17 @@
 
 A plain ``rank().over(Window.orderBy(...))`` moves every row into one task.
 Here the rows are first reduced to their distinct sort keys with a row count
-(a partial, map-side aggregate).  When the number of distinct keys is small
-(checked with a count) the keys are ranked in one window; above that bound
-the keys are range-partitioned (Spark samples the boundaries), each range is
-ranked in its own task, and per-range offsets (one row per range, a table of
-bounded size) are broadcast back.  The range-keyed table is checkpointed, so
-recomputation cannot move a key to another range.  Ranks then join back to
-the rows on the key columns.
+(a partial, map-side aggregate).  The keys are range-partitioned (Spark samples
+the boundaries) and each range is ranked in its own task, starting from what the
+ranges before it hold (one row per range, a table of bounded size).  The
+range-keyed table is checkpointed, so recomputation cannot move a key to
+another range.  Ranks then join back to the rows on the key columns: few keys
+are broadcast and the rows stay where they are; where the keys are many, Spark
+splits the rows of a key that holds too many.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,56 +76,27 @@ def e_type(dt: T.DataType) -> str:
     return "long"
 
 
-def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str, max_single: int,
-                 target_per_range: int, max_ranges: int) -> DataFrame:
+def _ranked_keys(enc: DataFrame, names: list[str], out: str, method: str) -> DataFrame:
     """Distinct encoded keys of ``enc`` with their rank in ``out``."""
     if method not in ("rank", "dense_rank"):
         raise ValueError(f"unknown rank method {method!r}")
-    p = "_rk_"
-    keys = enc.groupBy(*names).agg(F.count(F.lit(1)).alias(f"{p}cnt"))
-    n_keys = keys.count()
-    cnt = F.col(f"{p}cnt")
-    if n_keys <= max_single:
-        # one window over at most max_single keys (a checked bound)
-        w = Window.orderBy(*names)
-        before = F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt
-        value = before + 1 if method == "rank" else F.row_number().over(w)
-        return keys.select(*names, value.cast("long").alias(out))
-    # Range-partition the distinct keys (Spark samples the boundaries and
-    # places each key by binary search); the partition index is the range.
-    # The keyed table is checkpointed, so a recomputed task cannot move a
-    # key to another range.
-    ranges = max(2, min(max_ranges, math.ceil(n_keys / target_per_range)))
-    keys = checkpointed(keys.repartitionByRange(ranges, *names)
-                        .withColumn(f"{p}b", F.spark_partition_id()))
-    w = Window.partitionBy(f"{p}b").orderBy(*names)
-    keys = keys.withColumns({
-        f"{p}before": F.sum(cnt).over(w.rowsBetween(Window.unboundedPreceding, 0)) - cnt,
-        f"{p}pos": F.row_number().over(w),
-    })
-    totals = keys.groupBy(f"{p}b").agg(
-        F.sum(cnt).alias(f"{p}bn"), F.count(F.lit(1)).alias(f"{p}bk"))
-    wt = Window.orderBy(f"{p}b")
-    offsets = totals.select(
-        f"{p}b",
-        (F.sum(f"{p}bn").over(wt) - F.col(f"{p}bn")).alias(f"{p}roff"),
-        (F.sum(f"{p}bk").over(wt) - F.col(f"{p}bk")).alias(f"{p}koff"),
-    )
+    # What a key adds to the ranks after it: its rows, or one.
+    size = F.count(F.lit(1)) if method == "rank" else F.lit(1).cast("long")
+    ranges = int(enc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = checkpointed(enc.groupBy(*names).agg(size.alias("_rk_size"))
+                        .repartitionByRange(ranges, *names).withColumn("_rk_range", F.spark_partition_id()))
+    sizes = keys.groupBy("_rk_range").agg(F.sum("_rk_size").alias("_rk_sum"))
+    earlier = F.sum("_rk_sum").over(Window.orderBy("_rk_range")) - F.col("_rk_sum")
+    offsets = sizes.select("_rk_range", earlier.alias("_rk_earlier"))
+    up_to = F.sum("_rk_size").over(Window.partitionBy("_rk_range").orderBy(*names))
+    value = F.col("_rk_earlier") + up_to - F.col("_rk_size") + 1
     # one row per range: a bounded broadcast
-    ranked = keys.join(F.broadcast(offsets), f"{p}b")
-    if method == "rank":
-        value = F.col(f"{p}roff") + F.col(f"{p}before") + 1
-    else:
-        value = F.col(f"{p}koff") + F.col(f"{p}pos")
-    return ranked.select(*names, value.cast("long").alias(out))
+    return keys.join(F.broadcast(offsets), "_rk_range").select(*names, value.alias(out))
 
 
 def rank_many(
     df: DataFrame,
     specs: list[tuple[list[SortKey], str, str]],
-    max_single: int = 200_000,
-    target_per_range: int = 1_000_000,
-    max_ranges: int = 100_000,
     rank_type: str = "int",
 ) -> DataFrame:
     """Add one rank column per (order, output column, method) in ``specs``.
@@ -145,8 +115,7 @@ def rank_many(
         groups.append((names, out, method))
     result = encoded
     for names, out, method in groups:
-        ranked = _ranked_keys(encoded.select(*names), names, out, method, max_single,
-                              target_per_range, max_ranges)
+        ranked = _ranked_keys(encoded.select(*names), names, out, method)
         result = result.join(ranked.withColumn(out, F.col(out).cast(rank_type)), names)
     for names, _, _ in groups:
         result = result.drop(*names)

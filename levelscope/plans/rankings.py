@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.operators.items import existing_links, link_counts
-from levelscope.operators.ranking import asc, desc, rank_many, rank_rows
+from levelscope.operators.ranking import asc, desc, number_rows, rank_many, rank_rows
 from levelscope.plans.common import BASIC_STATS_SQL, load_basic_stats
 from levelscope.sources.catalog import read_table, read_tables
 
@@ -137,8 +137,8 @@ def boss_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boss_row_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """The boss ranking order with distinct positions, ties broken by boss key."""
-    return rank_rows(_boss_levels(spark, base_dir), _boss_order() + [asc("boss_id")],
-                     out="position")
+    numbered = number_rows(_boss_levels(spark, base_dir), _boss_order() + [asc("boss_id")], "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 _BOSS_FROM = f"""

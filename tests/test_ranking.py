@@ -1,5 +1,5 @@
-"""Distributed global ranks equal plain window ranks, on both the one-range
-and the many-range path, with ties and NULLs."""
+"""Distributed global ranks equal plain window ranks, over one range of
+keys and over many, with ties and NULLs."""
 
 from __future__ import annotations
 
@@ -28,21 +28,25 @@ def _window(df, order_cols, fn):
         "id", fn().over(Window.orderBy(*order_cols)).alias("r")).collect()}
 
 
-@pytest.mark.parametrize("max_single", [1_000_000, 10])
-def test_rank_matches_window(rows, max_single):
+@pytest.fixture(params=[1, 8, 50])
+def ranges(spark, request):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_rank_matches_window(rows, ranges):
     got = {r["id"]: r["rank"] for r in rank_rows(
-        rows, [desc("a"), asc("b", nulls_last=True), desc("f")], max_single=max_single,
-        target_per_range=5).collect()}
+        rows, [desc("a"), asc("b", nulls_last=True), desc("f")]).collect()}
     want = _window(rows, [F.col("a").desc_nulls_last(), F.col("b").asc_nulls_last(),
                           F.col("f").desc_nulls_last()], F.rank)
     assert got == want
 
 
-@pytest.mark.parametrize("max_single", [1_000_000, 3])
-def test_dense_rank_matches_window(rows, max_single):
+def test_dense_rank_matches_window(rows, ranges):
     got = {r["id"]: r["d"] for r in rank_rows(
-        rows, [desc("a")], out="d", method="dense_rank", max_single=max_single,
-        target_per_range=2).collect()}
+        rows, [desc("a")], out="d", method="dense_rank").collect()}
     want = _window(rows, [F.col("a").desc_nulls_last()], F.dense_rank)
     assert got == want
 
@@ -78,8 +82,7 @@ def test_result_does_not_depend_on_partitioning(rows):
 def test_text_keys_rank_ascending(spark):
     df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b"), (5, "B")],
                                "id long, s string")
-    got = {r["id"]: r["rank"] for r in rank_rows(df, [asc("s")], max_single=1,
-                                                 target_per_range=1).collect()}
+    got = {r["id"]: r["rank"] for r in rank_rows(df, [asc("s")]).collect()}
     assert got == {3: 1, 5: 2, 2: 3, 1: 4, 4: 4}
     with pytest.raises(ValueError):
         rank_rows(df, [desc("s")])
