@@ -1,4 +1,4 @@
-"""Grid-pruned k-NN against a brute-force search, with repeated vectors,
+"""k-NN against a brute-force search, with repeated vectors,
 exact distance ties, and a sparse outlier that forces a wider search."""
 
 from __future__ import annotations
@@ -6,8 +6,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from levelscope.operators import knn
 from levelscope.operators.knn import knn_classify
 
 FEATURES = ["x", "y", "z", "w"]
@@ -105,3 +107,25 @@ def test_distances_equal_but_for_rounding_go_to_the_smaller_key(spark):
     for at in (1.0, 1.0 + 1e-11, 1.0 - 1e-11):
         got = knn_classify(train, spark.createDataFrame([(9, "B", at, 0.0, 0.0, 0.0)], schema), FEATURES, k=1)
         assert [r["prediction"] for r in got.collect()] == ["A"]
+
+
+def test_more_training_rows_add_no_comparisons_per_test_row():
+    """Made-up points that vary in five features."""
+    rng = np.random.default_rng(4)
+    asked = rng.random((200, 5))
+    for n in (2_000, 20_000):
+        train = rng.random((n, 5))
+        i, j = knn._candidates(train, asked, np.full(200, np.inf), 8, 64)
+        assert len(i) < 4 * 8 * len(asked)
+        for row, point in enumerate(asked):
+            nearest = np.argsort(((train - point) ** 2).sum(axis=1))[:8]
+            assert set(nearest) <= set(j[i == row])
+
+
+def test_a_crowded_part_is_searched_by_several_tasks(spark, data, monkeypatch):
+    monkeypatch.setattr(knn, "TASK_ROWS", 10)
+    train, test = data
+    schema = "id long, difficulty string, x double, y double, z double, w double"
+    got = knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema),
+                       FEATURES, k=8, per_cell=8)
+    assert {r["id"]: r["prediction"] for r in got.collect()} == brute_force(train, test, 8, [1] * 4)
