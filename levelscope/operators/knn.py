@@ -205,7 +205,7 @@ def _one_array(column: pa.ChunkedArray) -> pa.Array:
 def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], key: str = "id",
                        label: str = "difficulty", k: int = 8, per_cell: int = 256,
                        exact: bool = True, weights: list[float] | None = None,
-                       approx_reach: float = 0.75) -> DataFrame:
+                       approx_reach: float = 0.75, train_key: str | None = None) -> DataFrame:
     """The ``k`` nearest ``train`` rows of every ``test`` row by Euclidean
     distance over ``features``: (_qid, _tid, _tlab, _d, _rn) with the keys of
     both rows, the neighbour's label, the distance in units of 1e-9 and the
@@ -215,7 +215,8 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
     standardised features is that of the raw values with weights ``1 / sd``.
     Distances of the same count of units are equal, and the smaller key wins.
     Rows without a value for a feature of some weight neither vote nor get
-    neighbours.  ``per_cell`` is the number of training rows that are compared
+    neighbours.  ``train_key`` is the key of ``train`` where it has another name
+    than that of ``test``.  ``per_cell`` is the number of training rows that are compared
     at once.
     """
     spark = train.sparkSession
@@ -228,7 +229,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, features: list[str], k
     vector = [F.col(f).cast("double").alias(c) for (f, _), c in zip(used, columns)]
 
     # 1. at most k training rows per distinct vector
-    tr = train.select(F.col(key).alias("_tid"), F.col(label).alias("_tlab"), *vector).dropna(subset=columns)
+    tr = train.select(F.col(train_key or key).alias("_tid"), F.col(label).alias("_tlab"), *vector).dropna(subset=columns)
     w = Window.partitionBy(*columns).orderBy("_tid")
     tr = checkpointed(tr.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn"))
     n_train = tr.count()

@@ -10,7 +10,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from levelscope.operators.knn import knn_classify, nearest_neighbours, vote_by_neighbours
+from levelscope.operators.knn import (
+    distinct_vectors,
+    knn_classify,
+    nearest_neighbours,
+    vote_by_neighbours,
+)
 from levelscope.plans.classify import (
     FEATURES,
     difficulty_features,
@@ -80,3 +85,11 @@ def test_feature_sets_beat_the_commonest_class(spark, sf):
         "all": 11, "no_lives_sections": 9, "no_coins_bits": 7}
     assert len({(r["n_train"], r["n_test"]) for r in rows}) == 1
     assert all(r["accuracy"] >= r["baseline"] for r in rows)
+
+
+def test_rows_with_equal_features_are_searched_for_once(spark):
+    train = spark.createDataFrame([(1, 0.0, "a"), (2, 9.0, "b")], "id long, x double, difficulty string")
+    asked = distinct_vectors(spark.createDataFrame([(i, float(i % 2), "a") for i in range(50)], train.schema),
+                             ["x"], "_qid")
+    found = nearest_neighbours(train, asked, ["x"], "_qid", k=1, train_key="id").collect()
+    assert [r["_tid"] for r in found] == [1, 1]
